@@ -9,11 +9,14 @@ the others rebuild it from a folder of raw tables.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.functions.scalars import log1p_transform
 from stayframe.operators import diagnostics, linear, splits
+from stayframe.operators import profile as profile_ops
 from stayframe.plans import features
 
 FEATURES = ("age", "sex", "has_ecoli", "has_staph_aureus", "has_flu")
@@ -239,3 +242,50 @@ def cv_summary(spark: SparkSession, data_dir: str, k: int = DEFAULT_FOLDS) -> Da
 def oof_los_predictions(spark: SparkSession, data_dir: str, k: int = DEFAULT_FOLDS) -> DataFrame:
     _, oof, _ = cross_validate(los_target(spark, data_dir), k)
     return oof
+
+
+@dataclass
+class LosStudy:
+    """Coefficient table plus every report of the length-of-stay study."""
+
+    coefficients: DataFrame
+    profile: DataFrame
+    fit_stats: DataFrame
+    wald_test: DataFrame
+    normality: DataFrame
+    durbin_watson: DataFrame
+    condition: DataFrame
+    cv_folds: DataFrame | None = None
+    cv_summary: DataFrame | None = None
+
+
+def run_los_study(feats: DataFrame, folds: int = 0) -> LosStudy:
+    """Profile, clustered fit, diagnostics and (when folds > 1) grouped CV of a
+    stored feature table."""
+    spark = feats.sparkSession
+    target_rows = prepare_target(feats).persist()
+    fit = fit_from_target(target_rows)
+    study = LosStudy(
+        coefficients=coef_frame(spark, fit),
+        profile=profile_ops.describe_tail(target_rows, ["length_of_stay_days", TARGET]),
+        fit_stats=fit_stats_frame(spark, fit),
+        wald_test=wald_frame(spark, fit),
+        normality=normality_frame(spark, target_rows, fit),
+        durbin_watson=durbin_watson_frame(spark, target_rows, fit),
+        condition=condition_frame(spark, fit),
+    )
+    if folds > 1:
+        per_fold, _, _ = cross_validate(target_rows, folds)
+        study.cv_folds = per_fold
+        study.cv_summary = cv_summary_from_folds(per_fold)
+    return study
+
+
+def los_study(spark: SparkSession, data_dir: str, folds: int = 0) -> DataFrame:
+    """Build the feature table into a store, read it back and run the study."""
+    from stayframe.plans.build import FEATURE_TABLE, build
+    from stayframe.sources import store
+
+    root = f"{store.work_root(spark, 'los_study')}/store"
+    build(spark, data_dir, root)
+    return run_los_study(store.read_table(spark, root, FEATURE_TABLE), folds).coefficients
