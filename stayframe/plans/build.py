@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.operators import episodes, profile, staging
+from stayframe.operators import episodes, profile, refresh, staging
 from stayframe.sources import csv_io, ingest, store
 from stayframe.sources.tables import RAW_TABLES, read_raw, read_table
 
@@ -196,3 +196,32 @@ def raw_ingest_append(spark: SparkSession, data_dir: str, stop_after: int | None
         ingest.append_batches(spark, source, target, max_commits=stop_after)
     ingest.append_batches(spark, source, target)
     return ingest.read_appended(spark, target, source.columns)
+
+
+# Store-time cutoff of the example refresh: lines stored before it form the
+# existing table, lines stored at or after it are merged in.
+REFRESH_CUTOFF = "2155-01-01 00:00:00"
+
+
+def refresh_features(spark: SparkSession, store_root: str, stays: DataFrame, patients: DataFrame,
+                     new_lines: DataFrame) -> DataFrame:
+    """Merge newly stored raw culture lines into the stored feature table and
+    store the result as its new version."""
+    existing = store.read_table(spark, store_root, FEATURE_TABLE)
+    updated = refresh.upsert_features(existing, stays, patients, staging.stage_micro_events(new_lines))
+    store.write_table(updated, store_root, FEATURE_TABLE)
+    return store.read_table(spark, store_root, FEATURE_TABLE)
+
+
+def feature_refresh_upsert(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Build the feature table from lines stored before `cutoff`, then bring it
+    up to date with the later lines, rewriting only the touched stays."""
+    root = f"{store.work_root(spark, 'refresh')}/store"
+    lines = read_raw(spark, data_dir, "micro_events")
+    stays = staging.stage_admissions(read_raw(spark, data_dir, "admissions"))
+    patients = staging.stage_patients(read_raw(spark, data_dir, "patients"))
+    before = lines.filter(F.col("storetime") < F.lit(cutoff))
+    after = lines.filter(F.col("storetime") >= F.lit(cutoff))
+    store.write_table(
+        episodes.episode_features(stays, patients, staging.stage_micro_events(before)), root, FEATURE_TABLE)
+    return refresh_features(spark, root, stays, patients, after)
