@@ -22,6 +22,9 @@ from stayframe.sources.tables import read_table
 
 TEST_SIZE = 0.25
 SEED = 7
+# Convergence tolerance of the hold-out classifiers, whose output is an AUC;
+# jobs that report coefficients use the library default (1e-10).
+CLASSIFIER_TOL = 1e-8
 SCORE_FEATURES = ("age", "comorbidity_count", "prior_admits", "los_days")
 
 
@@ -95,7 +98,7 @@ class ClassifierResult:
 def _evaluate(name: str, train: DataFrame, test: DataFrame, features: str) -> ClassifierResult:
     spark = train.sparkSession
     train = train.persist()
-    model = logistic.fit(train, LABEL, features)
+    model = logistic.fit(train, LABEL, features, tol=CLASSIFIER_TOL)
     scored = logistic.positive_probability(model, test).select(KEY, LABEL, "score").persist()
     auc = metrics.roc_auc(scored, "score", LABEL).collect()[0]
     counts = train.agg(F.count(F.lit(1))).collect()[0][0]
