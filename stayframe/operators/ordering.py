@@ -70,7 +70,10 @@ def running_sums(
         *part, "_ob",
         *[(F.sum(f"_tot_{c}").over(w_off) - F.col(f"_tot_{c}")).alias(f"_off_{c}") for c in sum_cols],
     )
-    joined = b.join(F.broadcast(offsets), [*part, "_ob"], "inner")
+    # One offset row per (partition, bucket): small, but its size grows with the
+    # number of partitions, so Spark's size checks (plan statistics and adaptive
+    # execution's runtime sizes) choose between broadcast and shuffle.
+    joined = b.join(offsets, [*part, "_ob"], "inner")
     w = Window.partitionBy(*part, "_ob").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -109,6 +112,7 @@ def previous_in_order(
     )
     w_b = Window.orderBy("_ob")
     edges = lasts.select("_ob", F.lag("_last").over(w_b).alias("_prev_bucket_last"))
+    # At most one edge row per bucket: bounded by the bucket count.
     joined = with_lag.join(F.broadcast(edges), "_ob", "inner")
     return joined.select(
         *df.columns,

@@ -156,6 +156,7 @@ def cross_validate(target_rows: DataFrame, k: int = DEFAULT_FOLDS):
     pred = F.lit(0.0)
     for i, t in enumerate(TERMS):
         pred = pred + F.col(t) * F.element_at("beta", i + 1)
+    # k coefficient rows, one per fold.
     oof = design.join(F.broadcast(coef), "fold").select(
         "hadm_id", GROUP, "fold", F.col(TARGET).alias("log_los"), pred.alias("prediction"), "n_train"
     )
