@@ -12,6 +12,7 @@ from stayframe.plans import readmission
 
 
 def _tables(spark):
+    # Made-up patients, outcomes and notes for the guard tests.
     cohort = spark.createDataFrame(
         [(1, 50, "M", 1, 0, 2.0), (2, 60, "F", 2, 1, 3.5), (3, 70, "m", 0, 2, 1.0)],
         "patient_id long, age long, sex string, comorbidity_count long, prior_admits long, los_days double")
