@@ -42,24 +42,32 @@ def blank_to_null(c: Column | str) -> Column:
     return F.nullif(col_of(c), F.lit(""))
 
 
+# First characters after which Spark's own integer cast agrees with the prefix
+# rule: digits, a sign, or the ASCII white space the rule skips. (The cast also
+# trims Unicode spaces and control characters, which the rule does not skip.)
+_CAST_SAFE_FIRST = tuple("0123456789+- \t\n\x0b\f\r")
+
+
 def lenient_int(c: Column | str) -> Column:
     """Text to BIGINT without ever failing.
 
     Leading white space is skipped and the longest optionally signed digit
     prefix is taken: ' 12' -> 12, '12abc' -> 12, '3.7' -> 3, '64.0' -> 64.
     Text without such a prefix gives 0; a blank gives NULL; a prefix too long
-    for a BIGINT saturates at the nearest bound.
+    for a BIGINT saturates at the nearest bound. Plain integers take a cast
+    fast path; only other text pays for the regular expression.
     """
     c = col_of(c)
     digits = F.regexp_extract(c, r"^\s*([+-]?[0-9]+)", 1)
     parsed = digits.try_cast("long")
     saturated = F.when(digits.startswith("-"), F.lit(-(2**63))).otherwise(F.lit(2**63 - 1))
-    return (
-        F.when(is_blank(c), F.lit(None).cast("long"))
-        .when(digits == F.lit(""), F.lit(0).cast("long"))
+    prefix_rule = (
+        F.when(digits == F.lit(""), F.lit(0).cast("long"))
         .when(parsed.isNull(), saturated.cast("long"))
         .otherwise(parsed)
     )
+    fast = F.when(F.substring(c, 1, 1).isin(*_CAST_SAFE_FIRST), c.try_cast("long"))
+    return F.when(is_blank(c), F.lit(None).cast("long")).otherwise(F.coalesce(fast, prefix_rule))
 
 
 def strict_int(c: Column | str) -> Column:
