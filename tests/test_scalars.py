@@ -45,7 +45,7 @@ def test_day_number_and_seconds(spark):
 
 @pytest.mark.parametrize("raw,want", [("  ESCHERICHIA COLI  ", "escherichia coli"),
                                       ("escherichia coli\t", "escherichia coli\t"),
-                                      (" YEAST", " yeast"), (" Cancelled ", "cancelled"),
+                                      ("\u00a0YEAST", "\u00a0yeast"), (" Cancelled ", "cancelled"),
                                       ("İX", "İx")])
 def test_normalize_label(spark, raw, want):
     got = spark.createDataFrame([(raw,)], "s string").select(S.normalize_label("s")).collect()[0][0]
