@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.llm import decontamination, sentencepiece_codec, similar_documents
+from stayframe.llm import decontamination, language_id, personal_data, quality_ledger, sentencepiece_codec, similar_documents
+from stayframe.llm.expressions import count_of, fold_of
 from stayframe.sources.tables import read_table
 
 
@@ -49,3 +50,32 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size("hit_words") > 0).alias("contaminated"),
         "spans",
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements and failed rules of each document, and whether the newest policy keeps it."""
+    entries = quality_ledger.ledger(read_table(spark, data_dir, "documents"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return entries.select("doc_id", *measures, (~quality_ledger.passes("base")).alias("base_failed"), quality_ledger.passes("v2").alias("kept"), "failed")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and digest of plain personal data per document, and all spans with the disguised ones."""
+    found = personal_data.with_personal_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    plain = F.filter("personal", lambda s: s["plain"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def n_of(kind: str) -> Column:
+        return count_of(plain, lambda s: s["kind"] == kind).alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(n_of, personal_data.KINDS), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("personal")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three of four folds."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold_of(F.col("doc_id"), 4) == 2
+    centroids = language_id.learn_centroids(docs.where(~held_out))
+    return language_id.identify(docs, centroids).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
