@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stayframe.llm import words as W
+from stayframe.llm.expressions import texts_of
 from stayframe.llm.scratch import stored
 
 #: Windows in one automaton, about 100 MB. Larger benchmarks take one scan for each so many.
@@ -101,7 +102,7 @@ def _scan(docs: DataFrame, windows: Broadcast) -> DataFrame:
     return docs.mapInArrow(scan, schema)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", windows_per_scan: int = WINDOWS_PER_SCAN) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", keep_rows: bool = False, windows_per_scan: int = WINDOWS_PER_SCAN) -> DataFrame:
     """Rows (id_column, n_words, hit_words, items, spans), one per row of docs.
 
     A document word is hit inside any occurrence of n consecutive words of an item, or of
@@ -109,11 +110,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_column:
     ids (as strings) of the items with such windows, and spans the character ranges of the
     hit passages in the original text. Null and empty texts have no words and no hits, and
     items without words are never found. Items with a null id mark words as hit but aren't
-    listed. Other columns of both tables are ignored.
+    listed. Other columns of both tables are ignored; with keep_rows, the column row has the
+    whole row of docs.
     """
     windows = stored(_windows(benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).alias("text")), n), "benchmark-windows")
     scans = max(1, -(-windows.count() // windows_per_scan))
-    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
+    texts = texts_of(docs, id_column, text_column, keep_rows).withColumn("text_key", F.xxhash64("text"))
 
     def hits(part: int) -> DataFrame:
         rows = windows.where(F.pmod(F.xxhash64("window"), F.lit(scans)) == part).collect()
@@ -122,8 +124,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_column:
     found = hits(0)
     if scans > 1:
         lists = ["hit_words", "items", "spans"]
-        more = reduce(DataFrame.unionByName, (hits(part).where(F.size("hit_words") > 0) for part in range(1, scans)))
+        more = reduce(DataFrame.unionByName, (hits(part).select("id", "text_key", *lists).where(F.size("hit_words") > 0) for part in range(1, scans)))
         more = more.groupBy(F.col("id").alias("more_id"), F.col("text_key").alias("more_key")).agg(*(F.flatten(F.collect_set(c)).alias(f"more_{c}") for c in lists))
         found = found.join(more, F.col("id").eqNullSafe(F.col("more_id")) & (F.col("text_key") == F.col("more_key")), "left")
         found = found.withColumns({c: F.array_sort(F.array_union(c, F.coalesce(f"more_{c}", F.slice(c, 1, 0)))) for c in lists})
-    return found.select(F.col("id").alias(id_column), "n_words", "hit_words", "items", "spans")
+    return found.withColumnRenamed("id", id_column).drop("text_key")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -31,3 +31,9 @@ def without(text: Column, characters: str) -> Column:
 def fold_of(key: Column, folds: int) -> Column:
     """Fold of a row by the CRC-32 of its key as text; a null key counts as empty text."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def texts_of(docs: DataFrame, id_column: str, text_column: str, keep_rows: bool) -> DataFrame:
+    """Columns id and text of docs and, on request, row with the whole row, whatever its columns are called."""
+    rows = [F.struct(*(docs[c] for c in docs.columns)).alias("row")] if keep_rows else []
+    return docs.select(F.col(id_column).alias("id"), *rows, F.col(text_column).alias("text"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.llm import decontamination, language_id, personal_data, quality_ledger, sentencepiece_codec, similar_documents
+from stayframe.llm import decontamination, language_id, personal_data, quality_ledger, sentencepiece_codec, similar_documents, toxicity
 from stayframe.llm.expressions import count_of, fold_of
 from stayframe.sources.tables import read_table
 
@@ -79,3 +79,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold_of(F.col("doc_id"), 4) == 2
     centroids = language_id.learn_centroids(docs.where(~held_out))
     return language_id.identify(docs, centroids).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from three of four folds; 0.3 and more counts as toxic."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold_of(F.col("doc_id"), 4) == 2
+    model = toxicity.learn(docs.where(~held_out), read_table(spark, data_dir, "labels"))
+    return toxicity.toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "n_telling_words")
