@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.llm import decontamination, language_id, personal_data, quality_ledger, sentencepiece_codec, similar_documents, toxicity
+from stayframe.llm import backoff_model, decontamination, language_id, personal_data, quality_ledger, sentencepiece_codec, similar_documents, toxicity
 from stayframe.llm.expressions import count_of, fold_of
 from stayframe.sources.tables import read_table
 
@@ -87,3 +87,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold_of(F.col("doc_id"), 4) == 2
     model = toxicity.learn(docs.where(~held_out), read_table(spark, data_dir, "labels"))
     return toxicity.toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "n_telling_words")
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from four of five folds."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold_of(F.col("doc_id"), 5) == 1
+    model = backoff_model.learn(docs.where(~held_out))
+    scores = backoff_model.log_probabilities(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
