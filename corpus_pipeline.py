@@ -26,10 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies (five-word shingles, Jaccard of 0.8 or more)."""
+    """Keep the document with the smallest id of each group of near copies (five-word shingles, Jaccard of 0.8 or more).
+
+    The ids to drop are stored first, so that Spark knows their size and broadcasts them if
+    they are few. Rows without an id stay.
+    """
     groups = similar_documents.similar_documents(docs, n=5, percent=80)
     copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
