@@ -117,16 +117,23 @@ def word_parts(word: str) -> set[str]:
     return {marked[i : i + n] for n in (4, 5) for i in range(len(marked) - n + 1)}
 
 
-def _fit(rows: list[list[int]], toxic: np.ndarray, n: int, passes: int = 500) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a ridge-penalised logistic model on binary features, by accelerated gradient steps."""
-    x = np.zeros((len(rows), n + 1), np.float32)
-    for i, found in enumerate(rows):
-        x[i, found] = 1
+def _fit(texts: Counter[tuple[bool, tuple[int, ...]]], n: int, passes: int = 500) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a ridge-penalised logistic model on n binary features, by accelerated gradient steps.
+
+    texts counts the texts of each label and set of features; most have no feature at all.
+    """
+    x = np.zeros((len(texts), n + 1))
+    for i, (_, found) in enumerate(texts):
+        x[i, list(found)] = 1
     x[:, n] = 1
-    step = 4 / (np.linalg.norm(x, 2) ** 2 + 1)
+    toxic, times = np.array([label for label, _ in texts], float), np.array(list(texts.values()), float)
+    largest = np.ones(n + 1)
+    for _ in range(30):  # power iteration for the curvature's bound
+        largest = x.T @ (times * (x @ (largest / np.linalg.norm(largest))))
+    step = 4 / (1.1 * np.linalg.norm(largest) + 1)
     weights = ahead = np.zeros(n + 1)
     for k in range(passes):
-        error = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - toxic
+        error = times * (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - toxic)
         new = ahead - step * (x.T @ error + 0.03 * np.append(ahead[:n], 0))
         weights, ahead = new, new + k / (k + 3) * (new - weights)
     return weights[:n], float(weights[n])
@@ -171,10 +178,10 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for toxic, parts in parts_of(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([toxic]), pa.array([[place[p] for p in parts if p in place]], pa.list_(pa.int32()))], ["toxic", "parts"])
+            yield pa.RecordBatch.from_arrays([pa.array([toxic]), pa.array([sorted(place[p] for p in parts if p in place)], pa.list_(pa.int32()))], ["toxic", "parts"])
 
     rows = sample.mapInArrow(features, "toxic boolean, parts array<int>").collect()  # at most SAMPLE
-    weights, intercept = _fit([row["parts"] for row in rows], np.array([row["toxic"] for row in rows], float), len(telling))
+    weights, intercept = _fit(Counter((row["toxic"], tuple(row["parts"])) for row in rows), len(telling))
     return Model(trigrams.value, dict(zip(telling, weights.tolist(), strict=True)), intercept)
 
 
