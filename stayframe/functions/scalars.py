@@ -23,7 +23,7 @@ _LOWER = "abcdefghijklmnopqrstuvwxyz"
 # yyyy-MM-dd, optionally ' ' or 'T' and HH:mm[:ss[.fff]], then optional trailing spaces.
 TIME_TEXT_PATTERN = (
     r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
-    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)? *$"
+    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)? *\z"
 )
 
 
@@ -42,19 +42,13 @@ def blank_to_null(c: Column | str) -> Column:
     return F.nullif(col_of(c), F.lit(""))
 
 
-# First characters after which Spark's own integer cast agrees with the prefix
-# rule: digits, a sign, or the ASCII white space the rule skips. (The cast also
-# trims Unicode spaces and control characters, which the rule does not skip.)
-_CAST_SAFE_FIRST = tuple("0123456789+- \t\n\x0b\f\r")
-
-
 def lenient_int(c: Column | str) -> Column:
     """Text to BIGINT without ever failing.
 
     Leading white space is skipped and the longest optionally signed digit
     prefix is taken: ' 12' -> 12, '12abc' -> 12, '3.7' -> 3, '64.0' -> 64.
     Text without such a prefix gives 0; a blank gives NULL; a prefix too long
-    for a BIGINT saturates at the nearest bound. Plain integers take a cast
+    for a BIGINT saturates at the nearest bound. Text of digits alone takes a cast
     fast path; only other text pays for the regular expression.
     """
     c = col_of(c)
@@ -66,7 +60,7 @@ def lenient_int(c: Column | str) -> Column:
         .when(parsed.isNull(), saturated.cast("long"))
         .otherwise(parsed)
     )
-    fast = F.when(F.substring(c, 1, 1).isin(*_CAST_SAFE_FIRST), c.try_cast("long"))
+    fast = F.when(F.translate(c, "0123456789", "") == "", c.try_cast("long"))
     return F.when(is_blank(c), F.lit(None).cast("long")).otherwise(F.coalesce(fast, prefix_rule))
 
 

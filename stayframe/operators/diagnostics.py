@@ -13,47 +13,22 @@ from pyspark.sql import functions as F
 from stayframe.operators.ordering import previous_in_order, quantile_bucket
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    # Continued fraction of the regularised incomplete beta function (Lentz).
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b), the regularised incomplete beta function."""
+def regularized_beta(a: float, b: float, x: float, steps: int = 20_000) -> float:
+    """I_x(a, b), the regularised incomplete beta function, for a > 0 and b >= 1/2.
+
+    With t = x exp(-v^2 / a) the integral of t^(a-1) (1-t)^(b-1) becomes a smooth integral
+    over v from 0, which Simpson's rule evaluates with full relative accuracy in the tail.
+    """
     if x <= 0:
         return 0.0
     if x >= 1:
         return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+    v = np.linspace(0.0, 27.0, steps + 1)
+    rest = -np.expm1(math.log(x) - v * v / a)
+    heights = 2 * v * np.exp(-v * v) * rest ** (b - 1)
+    area = (heights[0] + heights[-1] + 4 * heights[1:-1:2].sum() + 2 * heights[2:-1:2].sum()) * v[1] / 3
+    scale = math.lgamma(a + b) - math.lgamma(a + 1) - math.lgamma(b) + a * math.log(x)
+    return min(1.0, math.exp(scale) * float(area))
 
 
 def f_survival(f: float, d1: float, d2: float) -> float:
@@ -87,31 +62,22 @@ def central_moments(df: DataFrame, col: str) -> dict:
 
 
 def skew_z(skew: float, n: int) -> float:
-    """z-score of sample skewness (D'Agostino's transformation)."""
-    y = skew * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)) / (
-        (n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + math.sqrt(2 * (beta2 - 1))
-    delta = 1 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
+    """Normal score of a sample skewness, by D'Agostino's approximation with a Johnson S_U curve."""
+    standardised = skew / math.sqrt(6 * (n - 2) / ((n + 1) * (n + 3)))
+    kurtosis_of_skew = 3 * (n + 1) * (n + 3) * (n**2 + 27 * n - 70) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w_squared = math.sqrt(2 * kurtosis_of_skew - 2) - 1
+    return math.asinh(standardised * math.sqrt((w_squared - 1) / 2)) / math.sqrt(math.log(w_squared) / 2)
 
 
 def kurtosis_z(kurt: float, n: int) -> float:
-    """z-score of sample kurtosis (Anscombe and Glynn's transformation)."""
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (kurt - e) / math.sqrt(varb2)
-    sqrtbeta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(
-        (6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + math.sqrt(1 + 4.0 / (sqrtbeta1 ** 2)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    if denom == 0:
-        return float("nan")
-    term2 = math.copysign(1.0, denom) * ((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0)
-    return (term1 - term2) / math.sqrt(2 / (9.0 * a))
+    """Normal score of a sample kurtosis, by Anscombe and Glynn's cube-root transformation."""
+    mean = 3 * (n - 1) / (n + 1)
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    third = 6 * (n**2 - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / third * (2 / third + math.sqrt(1 + 4 / third**2))
+    ratio = (1 - 2 / freedom) / (1 + (kurt - mean) / math.sqrt(variance) * math.sqrt(2 / (freedom - 4)))
+    spread = 2 / (9 * freedom)
+    return (1 - spread - float(np.cbrt(ratio))) / math.sqrt(spread)
 
 
 def normality(moments: dict) -> dict:

@@ -105,19 +105,20 @@ def grouped_cross_moments(design: DataFrame, terms: Sequence[str], target: str,
     return {r[group]: _moments_from_row(r, terms) for r in rows}
 
 
+#: Eigenvalues of X'X below this share of the largest count as zero.
+PINV_CUTOFF = 1e-12
+
+
 def pinv_solve(m: Moments) -> tuple[np.ndarray, np.ndarray]:
     """(B, beta) with B = pinv(X'X) and beta = B X'y, the minimum-norm solution."""
-    b = np.linalg.pinv(m.xtx, rcond=1e-12, hermitian=True)
+    b = np.linalg.pinv(m.xtx, rcond=PINV_CUTOFF, hermitian=True)
     return b, b @ m.xty
 
 
 def design_rank(xtx: np.ndarray) -> int:
-    """Rank of X from the eigenvalues of X'X (relative tolerance on singular values)."""
-    eig = np.clip(np.linalg.eigvalsh(xtx), 0.0, None)
-    if eig.max() <= 0:
-        return 0
-    sv = np.sqrt(eig)
-    return int((sv > sv.max() * max(xtx.shape) * np.finfo(float).eps * 10).sum())
+    """Rank of X: eigenvalues of X'X that pinv_solve doesn't treat as zero."""
+    eig = np.linalg.eigvalsh(xtx)
+    return int((eig > PINV_CUTOFF * max(eig.max(), 0.0)).sum())
 
 
 def prediction(beta: Sequence[float], terms: Sequence[str]) -> Column:

@@ -163,7 +163,7 @@ def stage_observations(raw: DataFrame) -> DataFrame:
 
 
 # An optional sign, digits, and optionally a point followed by digits; nothing else.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def observation_numeric_values(staged: DataFrame) -> DataFrame:

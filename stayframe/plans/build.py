@@ -166,7 +166,7 @@ def sql_script_steps(spark: SparkSession, data_dir: str,
     out = None
     for i, (name, df) in enumerate(results, start=1):
         labelled = df.select(F.lit(i).alias("step"), F.lit(name).alias("name"),
-                             F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
+                             F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row"))
         out = labelled if out is None else out.unionByName(labelled)
     return out
 

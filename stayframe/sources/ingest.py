@@ -40,7 +40,11 @@ def _date_range(storetime: str, first: str, last: str):
 
 
 def committed_batches(spark: SparkSession, target: str) -> dict[str, str]:
-    """{batch date: data folder} of every committed batch."""
+    """{batch date: data folder} of every committed batch.
+
+    Each attempt to commit has a record folder of its own; one that was stopped half-way
+    has no _SUCCESS marker and doesn't count.
+    """
     log = f"{target.rstrip('/')}/_commits"
     out = {}
     for entry in list_children(spark, log):
@@ -75,7 +79,7 @@ def append_batches(spark: SparkSession, source: DataFrame, target: str,
         rows.write.mode("errorifexists").parquet(attempt)
         record = spark.createDataFrame([(d, attempt) for d in chunk],
                                        "batch string, folder string")
-        record.coalesce(1).write.mode("errorifexists").json(f"{target}/_commits/{chunk[0]}")
+        record.coalesce(1).write.mode("errorifexists").json(f"{target}/_commits/{chunk[0]}-{uuid.uuid4().hex}")
         commits += 1
     return commits
 

@@ -44,7 +44,8 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def new_version_name() -> str:
-    return f"v={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, rest = divmod(time.time_ns(), 10**9)  # one reading, so that names sort by time
+    return f"v={time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}-{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def committed_versions(spark: SparkSession, root: str, table: str) -> list[str]:

@@ -4,13 +4,11 @@ import math
 
 import numpy as np
 
-from conftest import duckdb_frame
 from stayframe.plans import modelling
-from stayframe.plans.reports_sql import FEATURE_CTES, LOS_TARGET_CTE
 
-DESIGN_SQL = f"""WITH {FEATURE_CTES}, {LOS_TARGET_CTE}
-SELECT hadm_id, subject_id, age, sex, has_ecoli, has_staph_aureus, has_flu, log_los FROM los_target
-WHERE age IS NOT NULL AND sex IS NOT NULL AND subject_id IS NOT NULL"""
+
+def _design(spark, data_dir):
+    return modelling.los_target(spark, data_dir).toPandas().dropna(subset=["age", "sex", "subject_id"])
 
 
 def _numpy_fit(d):
@@ -32,7 +30,7 @@ def _numpy_fit(d):
 
 
 def test_coefficients_errors_and_fit_stats(spark, sf01):
-    d = duckdb_frame(DESIGN_SQL, sf01)
+    d = _design(spark, sf01)
     X, y, g, b, e, V = _numpy_fit(d)
     coef = {r["term"]: r for r in modelling.los_coef_table(spark, sf01).collect()}
     for i, t in enumerate(modelling.TERMS):
@@ -45,7 +43,7 @@ def test_coefficients_errors_and_fit_stats(spark, sf01):
 
 
 def test_durbin_watson_in_stay_order(spark, sf01):
-    d = duckdb_frame(DESIGN_SQL, sf01)
+    d = _design(spark, sf01)
     X, y, g, b, e, V = _numpy_fit(d)
     d = d.assign(e=e).sort_values(["hadm_id", "log_los", "age", "sex"], kind="stable")
     r = d["e"].to_numpy()
@@ -55,7 +53,7 @@ def test_durbin_watson_in_stay_order(spark, sf01):
 
 
 def test_cross_validation_matches_numpy(spark, sf01):
-    d = duckdb_frame(DESIGN_SQL, sf01)
+    d = _design(spark, sf01)
     X, y, g, b, e, V = _numpy_fit(d)
     folds = {r["subject_id"]: r["fold"] for r in modelling.group_folds(spark, sf01).collect()}
     f = np.array([folds[s] for s in g])

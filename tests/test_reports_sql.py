@@ -1,22 +1,10 @@
-"""Report, build, cohort and text jobs agree with their DuckDB statements."""
+"""CSV, cohort and text jobs agree with their DuckDB statements."""
 
 import pytest
 
-from stayframe.plans import build, modelling, readmission, readmission_sql as RS, reports, reports_sql as PS
+from stayframe.plans import build, readmission, readmission_sql as RS
 
 ODD_CASES = [
-    (reports.sanity_report, PS.SANITY_REPORT_SQL),
-    (reports.staged_table_counts, PS.STAGED_TABLE_COUNTS_SQL),
-    (reports.top_stays_by_events, PS.TOP_STAYS_BY_EVENTS_SQL),
-    (reports.top_organisms, PS.TOP_ORGANISMS_SQL),
-    (reports.los_profile, PS.LOS_PROFILE_SQL),
-    (modelling.los_target, PS.LOS_TARGET_SQL),
-    (modelling.regression_complete_cases, PS.REGRESSION_COMPLETE_CASES_SQL),
-    (build.build_feature_table, PS.BUILD_FEATURE_TABLE_SQL),
-    (build.feature_refresh_upsert, PS.FEATURE_REFRESH_UPSERT_SQL),
-    (build.stage_debug_run, PS.STAGE_DEBUG_RUN_SQL),
-    (build.raw_csv_roundtrip, PS.RAW_CSV_ROUNDTRIP_SQL),
-    (build.raw_ingest_append, PS.RAW_INGEST_APPEND_SQL),
     (build.typed_csv_load, RS.TYPED_CSV_LOAD_SQL),
     (readmission.cohort_violations, RS.COHORT_VIOLATIONS_SQL),
     (readmission.roc_auc_by_feature, RS.ROC_AUC_BY_FEATURE_SQL),

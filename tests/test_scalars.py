@@ -56,3 +56,13 @@ def test_contains_any_is_plain_and_case_sensitive(spark):
     df = spark.createDataFrame([("pseudomonas fluorescens",), ("exxcoli",), ("E. coli",)], "s string")
     got = [r[0] for r in df.select(S.contains_any(F.col("s"), ["flu", "e. coli"])).collect()]
     assert got == [True, False, False]
+
+
+def test_line_ends_and_control_characters(spark):
+    from pyspark.sql import functions as F
+
+    from stayframe.functions.scalars import lenient_int, time_parses
+
+    # Made-up broken values.
+    row = spark.createDataFrame([(" \x0112", "2150-01-05\n")], "a string, b string").select(lenient_int(F.col("a")), time_parses(F.col("b"))).first()
+    assert tuple(row) == (0, False)
