@@ -14,7 +14,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,6 +102,17 @@ def _scan(docs: DataFrame, windows: Broadcast) -> DataFrame:
     return docs.mapInArrow(scan, schema)
 
 
+def _joined(spans: str) -> Column:
+    """Ordered spans with overlapping ones made one."""
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        return F.when(last["end"] >= span["start"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(spans, F.slice(spans, 1, 0), add)
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", keep_rows: bool = False, windows_per_scan: int = WINDOWS_PER_SCAN) -> DataFrame:
     """Rows (id_column, n_words, hit_words, items, spans), one per row of docs.
 
@@ -128,4 +139,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, id_column:
         more = more.groupBy(F.col("id").alias("more_id"), F.col("text_key").alias("more_key")).agg(*(F.flatten(F.collect_set(c)).alias(f"more_{c}") for c in lists))
         found = found.join(more, F.col("id").eqNullSafe(F.col("more_id")) & (F.col("text_key") == F.col("more_key")), "left")
         found = found.withColumns({c: F.array_sort(F.array_union(c, F.coalesce(f"more_{c}", F.slice(c, 1, 0)))) for c in lists})
+        found = found.withColumn("spans", _joined("spans")).drop("more_id", "more_key", *(f"more_{c}" for c in lists))
     return found.withColumnRenamed("id", id_column).drop("text_key")
