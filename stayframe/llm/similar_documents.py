@@ -76,7 +76,7 @@ def range_signatures(tokens: np.ndarray, percent: int, bounds: list[int]) -> np.
             continue  # no set of the next class is small enough
         largest = bounds[k + 1] - 1
         differing = 2 * largest * (100 - percent) // (100 + percent)
-        spare = max(2, differing // 20) if differing else 0
+        spare = max(3, differing // 8) if differing else 0
         ranges = differing + 1 + spare
         cuts = np.zeros(ranges + 1, np.int64)
         cuts[1:-1] = np.searchsorted(tokens, (np.arange(1, ranges) * (2.0**64 / ranges)).astype(np.uint64))
