@@ -20,10 +20,15 @@ REQUIRED = {
 COHORT_COLUMNS = (KEY, "age", "sex", "comorbidity_count", "prior_admits", "los_days", LABEL, TEXT)
 
 
-def _join(cohort: DataFrame, outcomes: DataFrame, notes: DataFrame) -> DataFrame:
-    c = cohort.select(
+def coded(cohort: DataFrame) -> DataFrame:
+    """The patients' id and predictors, with sex as 1, 0 or NULL."""
+    return cohort.select(
         KEY, "age", encode_sex("sex").alias("sex"), "comorbidity_count", "prior_admits", "los_days"
-    ).alias("c")
+    )
+
+
+def _join(cohort: DataFrame, outcomes: DataFrame, notes: DataFrame) -> DataFrame:
+    c = coded(cohort).alias("c")
     o = outcomes.select(F.col(KEY).alias("_o_key"), LABEL)
     n = notes.select(F.col(KEY).alias("_n_key"), TEXT)
     joined = c.join(o, F.col(f"c.{KEY}").eqNullSafe(F.col("_o_key")), "inner")

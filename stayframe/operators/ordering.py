@@ -2,8 +2,8 @@
 
 A window with an ORDER BY and no PARTITION BY runs on one task. Here the order
 key is cut into buckets that are a monotone function of the key (stored
-quantile boundaries for numbers, a leading-text prefix for strings, the top
-bits for hashes). Each bucket's totals are summed (one small row per bucket),
+quantile boundaries for numbers, sampled boundaries for strings, the top bits for
+hashes). Each bucket's totals are summed (one small row per bucket),
 turned into exclusive offsets by a window over that small table, and joined
 back; the row-level window then runs inside buckets only, in parallel.
 """
@@ -36,9 +36,17 @@ def quantile_bucket(df: DataFrame, col: str, n_buckets: int = DEFAULT_BUCKETS,
     return F.size(F.filter(arr, lambda b: b < x))
 
 
-def prefix_bucket(col: str, chars: int = 2) -> Column:
-    """Leading characters of a text key; orders like the key itself (code points)."""
-    return F.substring(F.col(col), 1, chars)
+def text_bucket(df: DataFrame, col: str, n_buckets: int = 128, sample_size: int = 8192) -> Column:
+    """A bucket id that never decreases as a text column of distinct values grows.
+
+    Boundaries are evenly spaced in the sorted `sample_size` values with the smallest hashes.
+    """
+    sample = sorted(r[0] for r in df.where(F.col(col).isNotNull()).select(col)
+                    .orderBy(F.xxhash64(col), col).limit(sample_size).collect())
+    bounds = sorted({sample[i * len(sample) // n_buckets] for i in range(1, n_buckets)} if sample else ())
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(col)))
 
 
 def hash_bucket(col: str, bits: int = 8) -> Column:

@@ -1,13 +1,16 @@
 """The 30-day readmission study: labelled cohort, splits, ROC analysis, TF-IDF
 note features and penalised logistic classifiers.
 
-Classifier jobs return one summary row and keep their side reports (the ROC
-curve of the test scores, the coefficients) on the returned result object.
+Classifier jobs store their split, the scores of the held-out patients and the ROC
+curves as tables, and return one summary row per model. Text models are fitted on at most
+about TEXT_FIT_ROWS patients, which bounds their vocabulary; every patient is scored.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+
+import numpy as np
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -18,10 +21,13 @@ from pyspark.sql import functions as F
 from stayframe.operators import cohort as cohort_ops
 from stayframe.operators import logistic, metrics, splits, text
 from stayframe.operators.cohort import KEY, LABEL, NUMERIC_FEATURES, TEXT
+from stayframe.sources import store
 from stayframe.sources.tables import read_table
 
 TEST_SIZE = 0.25
 SEED = 7
+#: Most labelled patients (about) whose notes a text model is fitted on.
+TEXT_FIT_ROWS = 100_000
 SCORE_FEATURES = ("age", "comorbidity_count", "prior_admits", "los_days")
 
 
@@ -61,16 +67,13 @@ def roc_curve_los_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _numeric_fit(rows: DataFrame):
     cohort_ops.require_numeric_features(rows)
-    design = logistic.assemble(rows, NUMERIC_FEATURES).persist()
-    model = logistic.fit(design, LABEL)
-    design.unpersist()
-    return model
+    return logistic.fit(logistic.assemble(rows, NUMERIC_FEATURES), LABEL)
 
 
 def readmit_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _numeric_fit(labelled_cohort(spark, data_dir))
     rows = [("intercept", float(model.intercept))] + [
-        (f, float(w)) for f, w in zip(NUMERIC_FEATURES, model.coefficients.toArray())
+        (f, float(w)) for f, w in zip(NUMERIC_FEATURES, model.coefficients)
     ]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
@@ -78,100 +81,161 @@ def readmit_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def readmit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = labelled_cohort(spark, data_dir)
     model = _numeric_fit(lab)
-    score = logistic.linear_score(model.intercept, model.coefficients.toArray(), NUMERIC_FEATURES)
+    score = logistic.linear_score(model.intercept, model.coefficients, NUMERIC_FEATURES)
     return lab.select(KEY, LABEL, score.alias("score"))
 
 
-@dataclass
-class ClassifierResult:
-    """Summary row plus side reports of one hold-out evaluation."""
-
-    summary: DataFrame
-    roc_curve: DataFrame
-    test_scores: DataFrame
-    extra: dict = field(default_factory=dict)
-
-
-def _evaluate(name: str, train: DataFrame, test: DataFrame, features: str) -> ClassifierResult:
-    spark = train.sparkSession
-    train = train.persist()
-    model = logistic.fit(train, LABEL, features)
-    scored = logistic.positive_probability(model, test).select(KEY, LABEL, "score").persist()
-    auc = metrics.roc_auc(scored, "score", LABEL).collect()[0]
-    counts = train.agg(F.count(F.lit(1))).collect()[0][0]
-    summary = spark.createDataFrame(
-        [(name, int(counts), int(auc["n"]), int(auc["positives"]), auc["auc"])],
-        "model string, n_train bigint, n_test bigint, test_positives bigint, auc double",
-    )
-    train.unpersist()
-    return ClassifierResult(summary, metrics.roc_curve(scored, "score", LABEL), scored,
-                            {"model": model})
-
-
-def _text_features(split_rows: DataFrame, with_numeric: bool):
-    """Fit TF-IDF on training notes only and attach the vectors to every row."""
-    train_notes = split_rows.filter(F.col("split") == "train")
-    counts = text.term_counts(train_notes, KEY, TEXT)
-    n_train = train_notes.count()
-    vocab = text.fit_vocabulary(counts, n_train, KEY)
-    stages, terms = text.vectorizer_stages(vocab, "_terms", "tfidf")
-    rows = text.tfidf_vectors(split_rows, stages, TEXT, "tfidf")
-    inputs = ["tfidf", *NUMERIC_FEATURES] if with_numeric else ["tfidf"]
-    return logistic.assemble(rows, inputs), terms
-
-
-def structured_model(split_rows: DataFrame) -> ClassifierResult:
-    cohort_ops.require_numeric_features(split_rows)
-    rows = logistic.assemble(split_rows, NUMERIC_FEATURES)
-    return _evaluate("structured", rows.filter(F.col("split") == "train"),
-                     rows.filter(F.col("split") == "test"), "features")
-
-
-def text_model(split_rows: DataFrame) -> ClassifierResult:
-    rows, terms = _text_features(split_rows, with_numeric=False)
-    return _evaluate("text", rows.filter(F.col("split") == "train"),
-                     rows.filter(F.col("split") == "test"), "features")
-
-
-def combined_model(split_rows: DataFrame) -> ClassifierResult:
-    cohort_ops.require_numeric_features(split_rows)
-    rows, terms = _text_features(split_rows, with_numeric=True)
-    return _evaluate("combined", rows.filter(F.col("split") == "train"),
-                     rows.filter(F.col("split") == "test"), "features")
+def _text_sample(rows: DataFrame) -> DataFrame:
+    """All rows, or about TEXT_FIT_ROWS of them chosen by a hash of the patient if there are more."""
+    share = min(1.0, TEXT_FIT_ROWS / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(F.lit("fit"), KEY), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
+
+
+def _vectorizer(train: DataFrame):
+    """TF-IDF stages and terms fitted on the notes of `train`."""
+    vocab = text.term_weights(text.term_counts(train, KEY, TEXT), train.count())
+    return text.vectorizer_stages(vocab, "_terms", "tfidf")
+
+
+def _features(rows: DataFrame, model: str, stages: Sequence) -> DataFrame:
+    """Adds the feature vector of one of the MODELS."""
+    if model == "structured":
+        return logistic.assemble(rows, NUMERIC_FEATURES)
+    vectors = text.tfidf_vectors(rows, stages, TEXT, "tfidf")
+    return logistic.assemble(vectors, ["tfidf", *NUMERIC_FEATURES] if model == "combined" else ["tfidf"])
+
+
+MODELS = ("structured", "text", "combined")
+
+
+def holdout_study(spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS, seed: int = SEED,
+                  store_root: str | None = None) -> str:
+    """Fit models on the training part of one stratified split and score the other part.
+
+    Stores the tables `split`, `test_scores` (model, patient_id, readmit_30d, score) and
+    `roc_curve` (model, threshold, fpr, tpr) under store_root, by default a fresh folder
+    in the shared checkpoint folder, and returns that root.
+    """
+    root = store_root or f"{store.work_root(spark, 'classifiers')}/store"
+    labelled = labelled_cohort(spark, data_dir)
+    if set(models) != {"text"}:
+        cohort_ops.require_numeric_features(labelled)
+    store.write_table(split_cohort(labelled, seed=seed), root, "split")
+    rows = store.read_table(spark, root, "split")
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    stages = ()
+    if set(models) != {"structured"}:
+        text_train = _text_sample(train)
+        stages, _ = _vectorizer(text_train)
+    parts = []
+    for model in models:
+        fitted = logistic.fit(_features(train if model == "structured" else text_train, model, stages), LABEL)
+        scored = logistic.positive_probability(fitted, _features(test, model, stages), [KEY, LABEL])
+        parts.append(scored.select(F.lit(model).alias("model"), KEY, LABEL, "score"))
+    store.write_table(_union(parts), root, "test_scores")
+    scores = store.read_table(spark, root, "test_scores")
+    store.write_table(_union([
+        metrics.roc_curve(scores.where(F.col("model") == model), "score", LABEL)
+        .select(F.lit(model).alias("model"), "threshold", "fpr", "tpr") for model in models]), root, "roc_curve")
+    return root
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
-def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_cohort(labelled_cohort(spark, data_dir)).persist()
+def _summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per model of a stored study: sizes and the exact ROC-AUC of its test scores."""
+    n_train = store.read_table(spark, root, "split").where("split = 'train'").count()
+    auc = metrics.roc_auc(store.read_table(spark, root, "test_scores"), "score", LABEL, by=["model"])
+    return auc.select("model", F.lit(n_train).cast("long").alias("n_train"), F.col("n").cast("long").alias("n_test"),
+                      F.col("positives").cast("long").alias("test_positives"), "auc")
 
 
-def structured_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return structured_model(_split(spark, data_dir)).summary
+def structured_classifier(spark: SparkSession, data_dir: str, seed: int = SEED,
+                          store_root: str | None = None) -> DataFrame:
+    return _summary(spark, holdout_study(spark, data_dir, ["structured"], seed, store_root))
 
 
-def text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_model(_split(spark, data_dir)).summary
+def text_classifier(spark: SparkSession, data_dir: str, seed: int = SEED,
+                    store_root: str | None = None) -> DataFrame:
+    return _summary(spark, holdout_study(spark, data_dir, ["text"], seed, store_root))
 
 
-def combined_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return combined_model(_split(spark, data_dir)).summary
+def combined_classifier(spark: SparkSession, data_dir: str, seed: int = SEED,
+                        store_root: str | None = None) -> DataFrame:
+    return _summary(spark, holdout_study(spark, data_dir, ["combined"], seed, store_root))
 
 
-def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_comparison(spark: SparkSession, data_dir: str, seed: int = SEED,
+                          store_root: str | None = None) -> DataFrame:
     """The three models on one shared split."""
-    split_rows = _split(spark, data_dir)
-    out = None
-    for build in (structured_model, text_model, combined_model):
-        s = build(split_rows).summary.select("model", "n_test", "test_positives", "auc")
-        out = s if out is None else out.unionByName(s)
-    return out
+    return _summary(spark, holdout_study(spark, data_dir, MODELS, seed, store_root)).drop("n_train")
+
+
+def classifier_holdout_scores(spark: SparkSession, data_dir: str, seed: int = 11,
+                              store_root: str | None = None) -> DataFrame:
+    """Every held-out patient's score by each of the three models, for a chosen split."""
+    return store.read_table(spark, holdout_study(spark, data_dir, MODELS, seed, store_root), "test_scores")
+
+
+def save_combined_model(labelled: DataFrame, store_root: str) -> None:
+    """Fit the combined model on labelled patients and store it as table `combined_model`.
+
+    One row per term (with its idf), numeric column and the intercept, each with its coefficient.
+    """
+    cohort_ops.require_numeric_features(labelled)
+    train = _text_sample(labelled)
+    stages, terms = _vectorizer(train)
+    model = logistic.fit(_features(train, "combined", stages), LABEL)
+    idf = stages[1].getScalingVec().toArray().tolist()
+    weights = model.coefficients.tolist()
+    rows = [("term", t, i, w) for t, i, w in zip(terms, idf, weights)]
+    rows += [("numeric", f, None, w) for f, w in zip(NUMERIC_FEATURES, weights[len(terms):])]
+    rows.append(("intercept", "", None, model.intercept))
+    store.write_table(labelled.sparkSession.createDataFrame(
+        rows, "block string, feature string, idf double, coefficient double"), store_root, "combined_model")
+
+
+def score_with_saved_model(rows: DataFrame, store_root: str) -> DataFrame:
+    """(patient_id, score) of complete cohort rows by the model that save_combined_model stored."""
+    saved = store.read_table(rows.sparkSession, store_root, "combined_model").collect()
+    terms = sorted((r["feature"], r["idf"], r["coefficient"]) for r in saved if r["block"] == "term")
+    other = {r["feature"]: r["coefficient"] for r in saved if r["block"] != "term"}
+    stages = text.stages_from_terms([t for t, _, _ in terms], [i for _, i, _ in terms], "_terms", "tfidf")
+    model = logistic.LogisticModel(
+        other[""], np.array([w for _, _, w in terms] + [other[f] for f in NUMERIC_FEATURES]))
+    return logistic.positive_probability(model, _features(rows, "combined", stages), [KEY])
+
+
+def score_new_patients(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Readmission probability of every cohort patient without an outcome yet.
+
+    The combined model is fitted on all labelled patients, stored, and read back to score.
+    `missing` lists the predictors that a patient lacks; such a patient has no score.
+    """
+    root = store_root or f"{store.work_root(spark, 'scoring')}/store"
+    cohort, outcomes, notes = _inputs(spark, data_dir)
+    save_combined_model(cohort_ops.labelled_cohort(cohort, outcomes, notes), root)
+    new = cohort_ops.coded(cohort).join(outcomes, KEY, "left_anti").join(notes.select(KEY, TEXT), KEY, "left")
+    lacks = [F.when(F.col(c).isNull() | F.isnan(F.col(c).try_cast("double")) if c != TEXT else F.col(c).isNull(),
+                    F.lit(c)) for c in sorted([*NUMERIC_FEATURES, TEXT])]
+    new = new.withColumn("missing", F.nullif(F.concat_ws(",", *lacks), F.lit("")))
+    complete = new.where("missing IS NULL")
+    scored = score_with_saved_model(complete, root).select(KEY, F.lit(None).cast("string").alias("missing"), "score")
+    return scored.unionByName(new.where("missing IS NOT NULL").select(
+        KEY, "missing", F.lit(None).cast("double").alias("score")))
 
 
 def readmit_calibration(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
     """Reliability of the structured model's hold-out scores: per score bin, the
     mean predicted probability against the observed readmission rate, with the
     bin's Brier-score contribution."""
-    result = structured_model(_split(spark, data_dir))
-    return metrics.calibration_bins(result.test_scores, "score", LABEL, n_bins)
+    scores = store.read_table(spark, holdout_study(spark, data_dir, ["structured"]), "test_scores")
+    return metrics.calibration_bins(scores, "score", LABEL, n_bins)
 
 
 # Penalties compared by readmit_penalty_selection: (name, elastic-net mixing).
@@ -182,7 +246,7 @@ PENALTY_STRENGTHS = (1e-4, 1e-3, 1e-2, 1e-1)
 def readmit_penalty_selection(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Cross-validated ROC-AUC of ridge, lasso and elastic-net penalties on the
     structured model's training rows; the best setting is flagged."""
-    split_rows = _split(spark, data_dir)
+    split_rows = split_cohort(labelled_cohort(spark, data_dir))
     cohort_ops.require_numeric_features(split_rows)
     train = logistic.assemble(split_rows.filter(F.col("split") == "train"), NUMERIC_FEATURES)
     train = train.withColumn("_label", F.col(LABEL).cast("double")).withColumn(
@@ -227,8 +291,7 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     notes = read_table(spark, data_dir, "notes")
     counts = text.term_counts(notes, KEY, TEXT)
-    vocab = text.fit_vocabulary(counts, notes.count(), KEY)
-    return text.transform(counts, vocab, KEY)
+    return text.transform(counts, text.term_weights(counts, notes.count()), KEY)
 
 
 def tfidf_holdout_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +300,7 @@ def tfidf_holdout_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled_ids = read_table(spark, data_dir, "outcomes").select(KEY)
     fit_notes = notes.join(labelled_ids, KEY, "left_semi")
     apply_notes = notes.join(labelled_ids, KEY, "left_anti")
-    vocab = text.fit_vocabulary(text.term_counts(fit_notes, KEY, TEXT), fit_notes.count(), KEY)
+    vocab = text.term_weights(text.term_counts(fit_notes, KEY, TEXT), fit_notes.count())
     return text.transform(text.term_counts(apply_notes, KEY, TEXT), vocab, KEY)
 
 
@@ -264,12 +327,9 @@ def combined_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-term coefficients of the text model fitted on all labelled patients."""
-    lab, counts, vocab = _labelled_tfidf(spark, data_dir)
-    stages, terms = text.vectorizer_stages(vocab, "_terms", "features")
-    rows = text.tfidf_vectors(lab, stages, TEXT, "features").persist()
-    model = logistic.fit(rows, LABEL, "features")
-    rows.unpersist()
-    coef = model.coefficients.toArray()
-    out = [(t, float(w)) for t, w in zip(terms, coef)] + [("(intercept)", float(model.intercept))]
+    """Per-term coefficients of the text model fitted on labelled patients."""
+    train = _text_sample(labelled_cohort(spark, data_dir))
+    stages, terms = _vectorizer(train)
+    model = logistic.fit(_features(train, "text", stages), LABEL)
+    out = [(t, float(w)) for t, w in zip(terms, model.coefficients)] + [("(intercept)", model.intercept)]
     return spark.createDataFrame(out, "term string, coefficient double")

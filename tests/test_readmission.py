@@ -1,6 +1,8 @@
 """Cohort guards, the logistic optimum and classifier laws."""
 
 import math
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +10,15 @@ from pyspark.sql import functions as F
 
 from stayframe.operators import checks
 from stayframe.operators import cohort as cohort_ops
+from stayframe.functions.stopwords import ENGLISH_STOP_WORDS
 from stayframe.plans import readmission
+from stayframe.sources import store
+from stayframe.sources.tables import read_table
+
+
+def python_terms(note):
+    kept = [t for t in re.findall(r"\b\w\w+\b", note.lower()) if t not in ENGLISH_STOP_WORDS]
+    return kept + [f"{a} {b}" for a, b in zip(kept, kept[1:])]
 
 
 def _tables(spark):
@@ -76,6 +86,40 @@ def test_logistic_fit_reaches_the_penalised_optimum(spark, sf01):
         assert math.isclose(got[name], want, rel_tol=1e-3, abs_tol=1e-5), (name, got[name], want)
 
 
+def test_combined_scores_match_newton_and_curves_are_stored(spark, sf001, scratch):
+    scores = readmission.classifier_holdout_scores(spark, sf001, seed=11, store_root=scratch)
+    by_model = {m: {r["patient_id"]: r["score"] for r in scores.where(F.col("model") == m).collect()}
+                for m in readmission.MODELS}
+    held_out = set(by_model["text"])
+    assert set(by_model["structured"]) == set(by_model["combined"]) == held_out
+    lab = readmission.labelled_cohort(spark, sf001).toPandas().set_index("patient_id")
+    train = [i for i in lab.index if i not in held_out]
+    numbers = lab[["age", "sex", "comorbidity_count", "prior_admits", "los_days"]].astype(float)
+    terms = {i: Counter(python_terms(note)) for i, note in lab["note_text"].items()}
+    freq = Counter(t for i in train for t in terms[i])
+    vocabulary = sorted(freq)
+
+    def row(i):
+        x = np.array([terms[i][t] * (math.log((1 + len(train)) / (1 + freq[t])) + 1) for t in vocabulary])
+        return np.append(x / (np.linalg.norm(x) or 1), numbers.loc[i])
+
+    w = _newton(np.array([row(i) for i in train]), lab.loc[train, "readmit_30d"].to_numpy(float))
+    for i in held_out:
+        want = 1 / (1 + math.exp(-(w[0] + row(i) @ w[1:])))
+        assert math.isclose(by_model["combined"][i], want, rel_tol=1e-4)
+    curve = store.read_table(spark, scratch, "roc_curve")
+    assert {r["model"] for r in curve.where("fpr = 1 AND tpr = 1").collect()} == set(readmission.MODELS)
+
+
+def test_new_patients_are_scored_unless_a_predictor_is_missing(spark, sf001, scratch):
+    rows = readmission.score_new_patients(spark, sf001, scratch).collect()
+    cohort, outcomes, notes = (read_table(spark, sf001, t) for t in ("cohort", "outcomes", "notes"))
+    known = {r[0] for r in outcomes.select("patient_id").collect()}
+    assert sorted(r["patient_id"] for r in rows) == sorted(
+        r[0] for r in cohort.select("patient_id").collect() if r[0] not in known)
+    assert all((r["score"] is None) == (r["missing"] is not None) for r in rows)
+
+
 def test_classifier_comparison_shares_one_holdout(spark, sf001):
     rows = readmission.classifier_comparison(spark, sf001).collect()
     assert {r["model"] for r in rows} == {"structured", "text", "combined"}
