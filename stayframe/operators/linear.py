@@ -37,17 +37,20 @@ def design_matrix(df: DataFrame, features: Sequence[str], target: str,
                      *[F.col(c) for c in extra])
 
 
-def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Only the named columns, only rows where none is NULL or NaN."""
+def is_complete(df: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether none of the named columns is NULL or NaN."""
+    types = dict(df.dtypes)
     cond = F.lit(True)
     for c in columns:
-        col = F.col(c)
-        dtype = dict(df.dtypes)[c]
-        missing = col.isNull()
-        if dtype in ("double", "float"):
-            missing = missing | F.isnan(col)
-        cond = cond & ~missing
-    return df.select(*columns).filter(cond)
+        cond = cond & F.col(c).isNotNull()
+        if types[c] in ("double", "float"):
+            cond = cond & ~F.isnan(c)
+    return cond
+
+
+def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Only the named columns, only rows where none is NULL or NaN."""
+    return df.where(is_complete(df, columns)).select(*columns)
 
 
 @dataclass

@@ -9,7 +9,7 @@ newest, so every table is replaced without deleting anything.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ STAGED_TABLES = {
     "stg_omr": ("raw_omr", staging.stage_observations),
 }
 FEATURE_TABLE = "feat_admission_micro_los"
+REJECTS_TABLE = "rejected_admissions"
 STAGES = ("stage", "features", "sanity")
 
 
@@ -38,16 +39,29 @@ class BuildResult:
     exports: dict = field(default_factory=dict)
 
 
-def load_raw(spark: SparkSession, data_dir: str, store_root: str) -> None:
+def load_raw(raw: Mapping[str, DataFrame], store_root: str) -> None:
     """Store the four raw tables as all-text tables (raw_admissions, ...)."""
     for name in RAW_TABLES:
-        store.write_table(read_raw(spark, data_dir, name), store_root, f"raw_{name}")
+        store.write_table(raw[name], store_root, f"raw_{name}")
+
+
+def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_raw(spark, data_dir, name) for name in RAW_TABLES}
 
 
 def run_stage(spark: SparkSession, store_root: str) -> None:
-    """Rebuild the four staged tables from the stored raw tables."""
+    """Rebuild the four staged tables from the stored raw tables, and the table of rejected stays."""
     for table, (raw, stage) in STAGED_TABLES.items():
         store.write_table(stage(store.read_table(spark, store_root, raw)), store_root, table)
+    store.write_table(staging.admission_rejects(store.read_table(spark, store_root, "raw_admissions")),
+                      store_root, REJECTS_TABLE)
+
+
+def run_sanity(spark: SparkSession, store_root: str) -> DataFrame:
+    """Store the sanity figures of the stored feature table and return them."""
+    figures = profile.sanity_report(store.read_table(spark, store_root, FEATURE_TABLE))
+    store.write_table(figures, store_root, "sanity_report")
+    return store.read_table(spark, store_root, "sanity_report")
 
 
 def run_features(spark: SparkSession, store_root: str) -> None:
@@ -60,14 +74,14 @@ def run_features(spark: SparkSession, store_root: str) -> None:
     store.write_table(feats, store_root, FEATURE_TABLE)
 
 
-def build(spark: SparkSession, data_dir: str, store_root: str, parquet_path: str | None = None,
+def build(spark: SparkSession, raw: Mapping[str, DataFrame], store_root: str, parquet_path: str | None = None,
           csv_path: str | None = None) -> BuildResult:
     """Raw tables -> staged tables -> feature table -> sanity figures -> exports."""
-    load_raw(spark, data_dir, store_root)
+    load_raw(raw, store_root)
     run_stage(spark, store_root)
     run_features(spark, store_root)
     feats = store.read_table(spark, store_root, FEATURE_TABLE)
-    sanity = profile.sanity_report(feats)
+    sanity = run_sanity(spark, store_root)
     exports = {}
     if parquet_path:
         feats.write.mode("errorifexists").parquet(parquet_path)
@@ -82,11 +96,30 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole build into a fresh store under the shared checkpoint folder,
     with both exports; returns the stored feature table."""
     root = store.work_root(spark, "build")
-    result = build(spark, data_dir, f"{root}/store", f"{root}/export/features_parquet",
+    result = build(spark, raw_tables(spark, data_dir), f"{root}/store", f"{root}/export/features_parquet",
                    f"{root}/export/features_csv")
     return result.features
 
 
+def build_from_csv(spark: SparkSession, paths: Mapping[str, str], store_root: str,
+                   parquet_path: str | None = None, csv_path: str | None = None) -> BuildResult:
+    """The whole build from headed CSV files: `paths` gives one for each raw table.
+
+    Columns are found by their header names; every field stays text.
+    """
+    raw = {name: csv_io.read_csv_text(spark, paths[name]) for name in RAW_TABLES}
+    return build(spark, raw, store_root, parquet_path, csv_path)
+
+
+def admission_rejects(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Stage stay records and store the rejected ones, with their reasons, beside the staged table."""
+    root = store_root or f"{store.work_root(spark, 'staging')}/store"
+    raw = read_raw(spark, data_dir, "admissions")
+    store.write_table(staging.stage_admissions(raw), root, "stg_admissions")
+    store.write_table(staging.admission_rejects(raw), root, REJECTS_TABLE)
+    return store.read_table(spark, root, REJECTS_TABLE)
+
+
 @dataclass
 class DebugRun:
     counts: DataFrame
@@ -106,19 +139,17 @@ def stage_debug(spark: SparkSession, store_root: str, stages: Sequence[str] | No
         run_stage(spark, store_root)
     if "features" in chosen:
         run_features(spark, store_root)
+    sanity = run_sanity(spark, store_root)
     tables = [(t, store.read_table(spark, store_root, t)) for t in (*STAGED_TABLES, FEATURE_TABLE)]
-    feats = dict(tables)[FEATURE_TABLE]
-    return DebugRun(
-        profile.table_shapes(tables),
-        profile.top_labels(dict(tables)["stg_micro_events"], "org_name_l", k),
-        profile.sanity_report(feats),
-    )
+    store.write_table(profile.top_labels(dict(tables)["stg_micro_events"], "org_name_l", k),
+                      store_root, "top_organisms")
+    return DebugRun(profile.table_shapes(tables), store.read_table(spark, store_root, "top_organisms"), sanity)
 
 
 def stage_debug_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a store, then rerun every stage on it and return the table counts."""
     root = f"{store.work_root(spark, 'debug')}/store"
-    load_raw(spark, data_dir, root)
+    load_raw(raw_tables(spark, data_dir), root)
     return stage_debug(spark, root).counts
 
 
@@ -161,8 +192,7 @@ def sql_script_steps(spark: SparkSession, data_dir: str,
                      steps: Sequence[tuple[str, str]] = EXAMPLE_SQL_STEPS) -> DataFrame:
     """Run SQL steps over the raw tables; rows of every result labelled by step,
     each row as a JSON object (results of different shapes in one table)."""
-    tables = {name: read_raw(spark, data_dir, name) for name in RAW_TABLES}
-    results = run_sql_steps(spark, tables, steps)
+    results = run_sql_steps(spark, raw_tables(spark, data_dir), steps)
     out = None
     for i, (name, df) in enumerate(results, start=1):
         labelled = df.select(F.lit(i).alias("step"), F.lit(name).alias("name"),

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.operators import episodes, integrity, staging
+from stayframe.operators import episodes, integrity, observations, readmissions, staging
 from stayframe.sources.tables import read_raw
 
 
@@ -35,8 +35,19 @@ def observation_numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.observation_numeric_values(staged_observations(spark, data_dir))
 
 
-def admission_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.admission_rejects(read_raw(spark, data_dir, "admissions"))
+#: Measurements that observation_pivot gives a column each.
+MEASUREMENTS = (
+    "blood pressure", "blood pressure sitting", "blood pressure lying", "blood pressure standing (1 min)",
+    "weight (lbs)", "weight", "bmi (kg/m2)", "bmi", "height (inches)", "egfr",
+)
+
+
+def observation_pivot(spark: SparkSession, data_dir: str, names: Sequence[str] = MEASUREMENTS) -> DataFrame:
+    return observations.daily_measurements(staged_observations(spark, data_dir), names)
+
+
+def stay_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readmissions.stay_readmissions(staged_admissions(spark, data_dir), staged_patients(spark, data_dir))
 
 
 def stays_with_demographics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,46 @@
 """The length-of-stay regression study: target, design, fits and diagnostics.
 
-The design is fixed by the study: log(1 + LOS) regressed on age, sex and the
-three organism flags with a constant, errors clustered by patient. Every
-function here works from the stay feature table; the `*_from_features`
-variants take that table as a DataFrame (for example one stored by a build),
-the others rebuild it from a folder of raw tables.
+By default log(1 + LOS) is regressed on age, sex and the three organism flags with
+a constant, errors clustered by patient; a Study names other columns. Functions that
+take target rows work on any feature table, the jobs at the end build it from a folder
+of raw tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.functions.scalars import log1p_transform
-from stayframe.operators import diagnostics, linear, splits
+from stayframe.operators import checks, diagnostics, linear, splits
 from stayframe.operators import profile as profile_ops
-from stayframe.plans import features
+from stayframe.plans import build, features
+from stayframe.sources import csv_io, store
 
 FEATURES = ("age", "sex", "has_ecoli", "has_staph_aureus", "has_flu")
 TARGET = "log_los"
 GROUP = "subject_id"
-TERMS = (linear.CONST, *FEATURES)
 DEFAULT_FOLDS = 5
+KEY = "hadm_id"
+
+
+@dataclass(frozen=True)
+class Study:
+    """The columns of a regression: predictors, target and the group that errors are clustered by."""
+
+    features: Sequence[str] = FEATURES
+    target: str = TARGET
+    group: str = GROUP
+
+    @property
+    def terms(self) -> tuple[str, ...]:
+        return (linear.CONST, *self.features)
+
+
+DEFAULT_STUDY = Study()
 
 
 def prepare_target(feats: DataFrame, los: str = "length_of_stay_days", target: str = TARGET) -> DataFrame:
@@ -36,27 +53,27 @@ def los_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_target(features.episode_features(spark, data_dir))
 
 
-def complete_cases_from_target(target_rows: DataFrame) -> DataFrame:
-    return linear.complete_cases(target_rows, [*FEATURES, TARGET, GROUP])
+def complete_cases_from_target(target_rows: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return linear.complete_cases(target_rows, [*study.features, study.target, study.group])
 
 
 def regression_complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_cases_from_target(los_target(spark, data_dir))
 
 
-def design_from_target(target_rows: DataFrame, extra=()) -> DataFrame:
-    """The design X (const first), y and the group, for complete rows only; extra
-    columns are carried along."""
-    keep = [*FEATURES, TARGET, GROUP, *[c for c in extra if c not in (*FEATURES, TARGET, GROUP)]]
-    complete = linear.complete_cases(target_rows, keep)
-    return complete.select(*linear.design_columns(FEATURES), F.col(TARGET).cast("double").alias(TARGET),
-                           GROUP, *[c for c in keep if c not in (*FEATURES, TARGET, GROUP)])
+def design_from_target(target_rows: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The design X (const first), y, the group and the stay id, for complete rows only."""
+    needed = [*study.features, study.target, study.group]
+    ids = list(dict.fromkeys([study.group, KEY]))
+    complete = target_rows.where(linear.is_complete(target_rows, needed))
+    return complete.select(*linear.design_columns(study.features),
+                           F.col(study.target).cast("double").alias(study.target), *ids)
 
 
-def fit_from_target(target_rows: DataFrame) -> linear.ClusteredFit:
-    design = design_from_target(target_rows).persist()
+def fit_from_target(target_rows: DataFrame, study: Study = DEFAULT_STUDY) -> linear.ClusteredFit:
+    design = design_from_target(target_rows, study).persist()
     try:
-        return linear.fit_clustered_ols(design, TERMS, TARGET, GROUP)
+        return linear.fit_clustered_ols(design, study.terms, study.target, study.group)
     finally:
         design.unpersist()
 
@@ -95,18 +112,19 @@ def wald_frame(spark: SparkSession, fit: linear.ClusteredFit) -> DataFrame:
                                  "f_stat double, df_num int, df_denom bigint, p_value double")
 
 
-def predictions_from_target(target_rows: DataFrame, fit: linear.ClusteredFit) -> DataFrame:
-    """hadm_id, subject_id, log_los, fitted and residual for every complete row."""
-    design = design_from_target(target_rows, extra=("hadm_id",))
+def predictions_from_target(target_rows: DataFrame, fit: linear.ClusteredFit,
+                            study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Stay id, group, target, fitted and residual for every complete row."""
     fitted = linear.prediction(fit.beta, fit.terms)
-    return design.select(
-        "hadm_id", "subject_id", F.col(TARGET).alias("log_los"), fitted.alias("fitted"),
-        (F.col(TARGET) - fitted).alias("residual"),
+    return design_from_target(target_rows, study).select(
+        *dict.fromkeys([KEY, study.group, study.target]), fitted.alias("fitted"),
+        (F.col(study.target) - fitted).alias("residual"),
     )
 
 
-def normality_frame(spark: SparkSession, target_rows: DataFrame, fit: linear.ClusteredFit) -> DataFrame:
-    preds = predictions_from_target(target_rows, fit)
+def normality_frame(spark: SparkSession, target_rows: DataFrame, fit: linear.ClusteredFit,
+                    study: Study = DEFAULT_STUDY) -> DataFrame:
+    preds = predictions_from_target(target_rows, fit, study)
     r = diagnostics.normality(diagnostics.central_moments(preds, "residual"))
     return spark.createDataFrame(
         [(r["skew"], r["kurtosis"], r["jarque_bera"], r["jb_p"], r["omnibus"], r["omnibus_p"])],
@@ -114,11 +132,13 @@ def normality_frame(spark: SparkSession, target_rows: DataFrame, fit: linear.Clu
     )
 
 
-def durbin_watson_frame(spark: SparkSession, target_rows: DataFrame, fit: linear.ClusteredFit) -> DataFrame:
-    design = design_from_target(target_rows, extra=("hadm_id",))
-    resid = design.select("hadm_id", F.col(TARGET).alias("log_los"), "age", "sex",
-                          (F.col(TARGET) - linear.prediction(fit.beta, fit.terms)).alias("_e"))
-    d = diagnostics.durbin_watson(resid, ["hadm_id", "log_los", "age", "sex"], "_e")
+def durbin_watson_frame(spark: SparkSession, target_rows: DataFrame, fit: linear.ClusteredFit,
+                        study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Residuals in the order of stay id, target and the first two features."""
+    order = list(dict.fromkeys([KEY, study.target, *study.features[:2]]))
+    resid = design_from_target(target_rows, study).select(
+        *order, (F.col(study.target) - linear.prediction(fit.beta, fit.terms)).alias("_e"))
+    d = diagnostics.durbin_watson(resid, order, "_e")
     return spark.createDataFrame([(d["dw"], d["n"])], "dw double, n bigint")
 
 
@@ -128,20 +148,24 @@ def condition_frame(spark: SparkSession, fit: linear.ClusteredFit) -> DataFrame:
                                  "condition_number double, min_eigenvalue double, max_eigenvalue double")
 
 
-def folds_from_target(target_rows: DataFrame, k: int = DEFAULT_FOLDS) -> DataFrame:
-    return splits.group_folds(complete_cases_from_target(target_rows), GROUP, k)
+def folds_from_target(target_rows: DataFrame, k: int = DEFAULT_FOLDS, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Greedy folds of the groups; the complete rows are computed once for all steps."""
+    complete = complete_cases_from_target(target_rows, study).select(study.group).persist()
+    return splits.group_folds(complete, study.group, k)
 
 
-def cross_validate(target_rows: DataFrame, k: int = DEFAULT_FOLDS):
+def cross_validate(target_rows: DataFrame, k: int = DEFAULT_FOLDS, study: Study = DEFAULT_STUDY):
     """Grouped k-fold CV of plain OLS. Returns (per-fold rows, out-of-fold predictions).
 
     Per-fold moments come from one grouped aggregation; each training fit uses
     the total minus its fold, so the data is read twice whatever k is.
     """
     spark = target_rows.sparkSession
-    folds = folds_from_target(target_rows, k).select(GROUP, "fold")
-    design = design_from_target(target_rows, extra=("hadm_id",)).join(folds, GROUP).persist()
-    per_fold = linear.grouped_cross_moments(design, TERMS, TARGET, "fold")
+    rows = design_from_target(target_rows, study).persist()
+    folds = splits.group_folds(rows.select(study.group), study.group, k).select(study.group, "fold")
+    design = rows.join(folds, study.group).persist()
+    per_fold = linear.grouped_cross_moments(design, study.terms, study.target, "fold")
+    rows.unpersist()
     total = None
     for m in per_fold.values():
         total = m if total is None else linear.Moments(
@@ -154,11 +178,11 @@ def cross_validate(target_rows: DataFrame, k: int = DEFAULT_FOLDS):
         betas.append((int(f), int(train.n), [float(b) for b in beta]))
     coef = spark.createDataFrame(betas, "fold int, n_train bigint, beta array<double>")
     pred = F.lit(0.0)
-    for i, t in enumerate(TERMS):
+    for i, t in enumerate(study.terms):
         pred = pred + F.col(t) * F.element_at("beta", i + 1)
     # k coefficient rows, one per fold.
     oof = design.join(F.broadcast(coef), "fold").select(
-        "hadm_id", GROUP, "fold", F.col(TARGET).alias("log_los"), pred.alias("prediction"), "n_train"
+        *dict.fromkeys([KEY, study.group]), "fold", F.col(study.target).alias("log_los"), pred.alias("prediction"), "n_train"
     )
     err = F.col("log_los") - F.col("prediction")
     scores = oof.groupBy("fold", "n_train").agg(
@@ -245,48 +269,72 @@ def oof_los_predictions(spark: SparkSession, data_dir: str, k: int = DEFAULT_FOL
     return oof
 
 
-@dataclass
-class LosStudy:
-    """Coefficient table plus every report of the length-of-stay study."""
+#: The stored reports of a study, with the column that names the rows of each, if it has several.
+STUDY_REPORTS = {
+    "los_profile": "column_name", "los_fit_stats": None, "los_wald_test": None, "residual_normality": None,
+    "durbin_watson": None, "condition_number": None, "group_kfold_cv": "fold", "cv_summary": None,
+}
 
-    coefficients: DataFrame
-    profile: DataFrame
-    fit_stats: DataFrame
-    wald_test: DataFrame
-    normality: DataFrame
-    durbin_watson: DataFrame
-    condition: DataFrame
-    cv_folds: DataFrame | None = None
-    cv_summary: DataFrame | None = None
 
+def run_los_study(feats: DataFrame, store_root: str, folds: int = 0, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Study a feature table: returns the coefficients and stores every report under store_root.
 
-def run_los_study(feats: DataFrame, folds: int = 0) -> LosStudy:
-    """Profile, clustered fit, diagnostics and (when folds > 1) grouped CV of a
-    stored feature table."""
+    The tables are `los_coef_table` and those of STUDY_REPORTS; the last two only when folds > 1.
+    """
     spark = feats.sparkSession
     target_rows = prepare_target(feats).persist()
-    fit = fit_from_target(target_rows)
-    study = LosStudy(
-        coefficients=coef_frame(spark, fit),
-        profile=profile_ops.describe_tail(target_rows, ["length_of_stay_days", TARGET]),
-        fit_stats=fit_stats_frame(spark, fit),
-        wald_test=wald_frame(spark, fit),
-        normality=normality_frame(spark, target_rows, fit),
-        durbin_watson=durbin_watson_frame(spark, target_rows, fit),
-        condition=condition_frame(spark, fit),
-    )
+    checks.require_columns(target_rows, [*study.features, study.target, study.group], "features")
+    fit = fit_from_target(target_rows, study)
+    reports = {
+        "los_coef_table": coef_frame(spark, fit),
+        "los_profile": profile_ops.describe_tail(target_rows, ["length_of_stay_days", TARGET]),
+        "los_fit_stats": fit_stats_frame(spark, fit),
+        "los_wald_test": wald_frame(spark, fit),
+        "residual_normality": normality_frame(spark, target_rows, fit, study),
+        "durbin_watson": durbin_watson_frame(spark, target_rows, fit, study),
+        "condition_number": condition_frame(spark, fit),
+    }
     if folds > 1:
-        per_fold, _, _ = cross_validate(target_rows, folds)
-        study.cv_folds = per_fold
-        study.cv_summary = cv_summary_from_folds(per_fold)
-    return study
+        per_fold, _, design = cross_validate(target_rows, folds, study)
+        store.write_table(per_fold, store_root, "group_kfold_cv")
+        design.unpersist()
+        reports["cv_summary"] = cv_summary_from_folds(store.read_table(spark, store_root, "group_kfold_cv"))
+    for name, report in reports.items():
+        store.write_table(report, store_root, name)
+    target_rows.unpersist()
+    return store.read_table(spark, store_root, "los_coef_table")
 
 
-def los_study(spark: SparkSession, data_dir: str, folds: int = 0) -> DataFrame:
+def los_study(spark: SparkSession, data_dir: str, folds: int = 0, store_root: str | None = None) -> DataFrame:
     """Build the feature table into a store, read it back and run the study."""
-    from stayframe.plans.build import FEATURE_TABLE, build
-    from stayframe.sources import store
-
-    root = f"{store.work_root(spark, 'los_study')}/store"
-    build(spark, data_dir, root)
-    return run_los_study(store.read_table(spark, root, FEATURE_TABLE), folds).coefficients
+    root = store_root or f"{store.work_root(spark, 'los_study')}/store"
+    build.build(spark, build.raw_tables(spark, data_dir), root)
+    return run_los_study(store.read_table(spark, root, build.FEATURE_TABLE), root, folds)
+
+
+def los_study_reports(spark: SparkSession, data_dir: str, folds: int = DEFAULT_FOLDS,
+                      store_root: str | None = None) -> DataFrame:
+    """Run the study and read its stored reports back, one row for each figure."""
+    root = store_root or f"{store.work_root(spark, 'los_study')}/store"
+    los_study(spark, data_dir, folds, root)
+    out = None
+    for name, item in STUDY_REPORTS.items():
+        report = store.read_table(spark, root, name)
+        figures = [F.struct(F.lit(c).alias("figure"), F.col(c).cast("double").alias("value"))
+                   for c in report.columns if c != item]
+        long = report.select(F.lit(name).alias("report"), (F.col(item).cast("string") if item else F.lit("")).alias("item"),
+                             F.explode(F.array(*figures)).alias("f")).select("report", "item", "f.figure", "f.value")
+        out = long if out is None else out.unionByName(long)
+    return out
+
+
+FEATURE_FILE_SCHEMA = (
+    "hadm_id bigint, subject_id bigint, race string, sex int, age bigint, n_micro_events bigint, "
+    "has_ecoli int, has_staph_aureus int, has_flu int, length_of_stay_days double")
+
+
+def study_feature_file(spark: SparkSession, path: str, study: Study = DEFAULT_STUDY, folds: int = 0,
+                       store_root: str | None = None, schema: str = FEATURE_FILE_SCHEMA) -> DataFrame:
+    """Run the study on a headed CSV feature file with the caller's predictors, target and group."""
+    root = store_root or f"{store.work_root(spark, 'feature_file_study')}/store"
+    return run_los_study(csv_io.read_csv_typed(spark, path, schema), root, folds, study)

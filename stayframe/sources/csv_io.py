@@ -53,9 +53,9 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None
 
 def read_csv_typed(spark: SparkSession, path: str, schema: str, na_tokens=NA_TOKENS,
                    multi_line: bool = True) -> DataFrame:
-    """Read with declared types; a field equal to a missing-value token becomes NULL."""
+    """Read the columns of `schema` by their header names; a missing-value token becomes NULL."""
     target = StructType.fromDDL(schema)
-    text = read_csv_text(spark, path, [f.name for f in target.fields], multi_line)
+    text = read_csv_text(spark, path, multi_line=multi_line)
     cols = []
     for f in target.fields:
         c = F.col(f.name)

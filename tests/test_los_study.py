@@ -33,7 +33,7 @@ def test_coefficients_errors_and_fit_stats(spark, sf01):
     d = _design(spark, sf01)
     X, y, g, b, e, V = _numpy_fit(d)
     coef = {r["term"]: r for r in modelling.los_coef_table(spark, sf01).collect()}
-    for i, t in enumerate(modelling.TERMS):
+    for i, t in enumerate(modelling.DEFAULT_STUDY.terms):
         assert math.isclose(coef[t]["coef"], b[i], rel_tol=1e-8, abs_tol=1e-12)
         assert math.isclose(coef[t]["std_err"], math.sqrt(V[i, i]), rel_tol=1e-7)
     stats = modelling.los_fit_stats(spark, sf01).collect()[0]
