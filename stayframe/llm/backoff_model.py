@@ -1,13 +1,14 @@
 """Log-probabilities of texts under a weighted backoff automaton of word n-grams.
 
-The states of the automaton are the frequent n-grams of the training texts. A state has an
-arc for each frequent next word, and one failure arc to its longest known suffix, whose
-weight makes the probabilities of all next words sum to one. Below the states lies the
-smoothed distribution of all single words.
-
-An n-gram is frequent if its share of all training tokens is at least LEAST_SHARES of its
-order. So there are at most 1 / share of them, and the automaton fits into memory at any size
-of the corpus. Counts of rarer words stay in a table that is joined.
+The states of the automaton are all n-grams that occur at least LEAST_COUNT times in the
+training texts. A state has an arc for each known next word, and one failure arc to its
+longest known suffix, whose weight makes the probabilities of all next words sum to one.
+Below the states lies the smoothed distribution of all single words.
+
+An arc stores by how much it differs from what the failure arcs give, so a text's
+log-probability is a sum of one weight per n-gram, in any order. The weights stay in a table
+that grows with the corpus. Only the most frequent n-grams are also held in memory; the
+others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -17,22 +18,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stayframe.llm import words as W
 from stayframe.llm.scratch import stored
 
-#: Least share of all tokens for n-grams of one, two and three words to be in the automaton.
+#: Occurrences that make an n-gram of two or three words a state.
+LEAST_COUNT = 2
+#: Least share of all tokens for n-grams of one, two and three words to be held in memory; there are at most 1 / share of them.
 LEAST_SHARES = (5e-7, 1e-5, 1e-5)
 DISCOUNT = 0.5
 END = np.uint64(0x5851F42D4C957F2D)
+#: Tokens whose n-grams are sorted at once, and tokens per range of hashes.
+CHUNK_TOKENS, RANGE_TOKENS = 1 << 21, 1 << 22
+#: Bits of a hash that choose one of a filter's segments, and a bit in it; a filter takes 32 MB.
+SEGMENT_BITS, PLACE_BITS = 8, 20
 
 
 class Level(NamedTuple):
-    """Frequent n-grams of one order by hash, as arcs (probability) and as states (failure weight), in log10."""
+    """N-grams of one order by hash, in log10: what each adds to its last token and, as a failure arc, to the next one."""
 
     grams: np.ndarray
     probability: np.ndarray
@@ -46,10 +53,10 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.insert(W.word_hashes(words), words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def _grams(tokens: np.ndarray, order: int) -> np.ndarray:
-    """Hash of the n-gram that ends at each token; the first ones of a text reach into the text before and must be left out."""
-    out = np.zeros(len(tokens), np.uint64)
-    out[order - 1 :] = W.run_hashes(tokens, order) if order > 1 else tokens
+def _longer(grams: np.ndarray) -> np.ndarray:
+    """Hash of the n-gram that ends at each token, from those one word shorter; the first ones of a text reach into the text before and must be left out."""
+    out = np.zeros(len(grams), np.uint64)
+    out[1:] = W.run_hashes(grams, 2)
     return out
 
 
@@ -66,88 +73,234 @@ def _within(first: np.ndarray, n: int) -> np.ndarray:
     return np.arange(n) - np.repeat(first[:-1], np.diff(first))
 
 
-def count_grams(texts: DataFrame, order: int, shorter: np.ndarray | None) -> DataFrame:
-    """Rows (gram, prefix, suffix, n) over all texts; both parts of an n-gram must be among shorter.
+def _ranges_for(n_tokens: int) -> int:
+    return n_tokens // RANGE_TOKENS + 1
+
+
+def _range_of(grams: np.ndarray, n_ranges: int) -> np.ndarray:
+    """Which of n_ranges equal ranges of hashes each n-gram is in."""
+    return ((grams >> np.uint64(40)) * np.uint64(n_ranges)) >> np.uint64(24)
+
+
+def _packed(ranges: np.ndarray, n_ranges: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per range with the bytes of its part of each column; ranges is sorted."""
+    edges = np.searchsorted(ranges, np.arange(n_ranges + 1, dtype=ranges.dtype))
+    packed = [pa.Array.from_buffers(pa.binary(), n_ranges, [None, pa.py_buffer((edges * c.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(c))]) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(n_ranges, dtype=np.int64)), *packed], ["range", *columns])
 
-    Each task sums its own counts before they are shuffled.
-    """
+
+def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """Rows (gram, n) of all words; each task sums its own counts before they are shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for tokens, first in _tokens(batch.column("text")):
-                grams = _grams(tokens, order)
-                if order == 1:
-                    parts.append((grams, grams, grams))
-                    continue
-                part = _grams(tokens, order - 1)
-                known = _place(shorter, part) >= 0
-                kept = np.flatnonzero(known[1:] & known[:-1] & (_within(first, len(tokens))[1:] >= order - 1)) + 1
-                parts.append((grams[kept], part[kept - 1], part[kept]))
-            if parts:
-                grams, prefix, suffix = (np.concatenate(p) for p in zip(*parts, strict=True))
-                grams, at, n = np.unique(grams, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in (grams, prefix[at], suffix[at])), pa.array(n)], ["gram", "prefix", "suffix", "n"])
-
-    found = texts.select("text").mapInArrow(count, "gram long, prefix long, suffix long, n long")
-    return found.groupBy("gram").agg(F.first("prefix").alias("prefix"), F.first("suffix").alias("suffix"), F.sum("n").alias("n")) if order > 1 else found.groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _frequent(counts: DataFrame, least: float) -> list[np.ndarray]:
-    """Columns of the frequent n-grams, by hash; at most 1 / share rows."""
-    table = counts.where(F.col("n") >= least).toArrow()
-    columns = [table.column(c).to_numpy() for c in table.column_names]
-    order = np.argsort(columns[0].view(np.uint64))
-    return [c[order].view(np.uint64) if c.dtype == np.int64 and name != "n" else c[order] for c, name in zip(columns, table.column_names, strict=True)]
+            for tokens in _chunks(tokens for tokens, _ in _tokens(batch.column("text"))):
+                grams, n = np.unique(tokens, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
+
+    return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def _chunks(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join arrays until they have CHUNK_TOKENS rows."""
+    held, n = [], 0
+    for part in parts:
+        held.append(part)
+        n += len(part)
+        if n >= CHUNK_TOKENS:
+            yield np.concatenate(held)
+            held, n = [], 0
+    if n:
+        yield np.concatenate(held)
+
+
+def _filter_of(table: DataFrame) -> np.ndarray:
+    """Packed bits that are set for every gram of table, and for some others. It only spares shuffling; a full one spares nothing."""
+
+    def mark(rows: pa.Table) -> pa.Table:
+        grams, bits = rows.column("gram").to_numpy().view(np.uint64), np.zeros(1 << PLACE_BITS, bool)
+        bits[_bit_of(grams) & np.uint64((1 << PLACE_BITS) - 1)] = True
+        return pa.table({"segment": rows.column("segment")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    segments = table.select(F.shiftrightunsigned("gram", 64 - SEGMENT_BITS).alias("segment"), "gram").groupBy("segment")
+    out = np.zeros((1 << SEGMENT_BITS, 1 << (PLACE_BITS - 3)), np.uint8)
+    for row in segments.applyInArrow(mark, "segment long, bits binary").collect():
+        out[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def _bit_of(grams: np.ndarray) -> np.ndarray:
+    return grams >> np.uint64(64 - SEGMENT_BITS - PLACE_BITS)
+
+
+def _may_hold(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    at = _bit_of(grams)
+    return (bits[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & np.uint8(1) > 0
+
+
+def repeated_grams(texts: DataFrame, order: int, n_tokens: int, shorter: np.ndarray | None = None) -> DataFrame:
+    """Rows (gram, prefix, suffix, n) of all n-grams that occur LEAST_COUNT times or more.
+
+    shorter is a filter of the repeated n-grams one word shorter: both parts of a repeated one are repeated.
+    N-grams travel as packed arrays, one per range of hashes, and are counted a range at a time.
+    """
+    n_ranges = _ranges_for(n_tokens)
+    parts = texts.sparkSession.sparkContext.broadcast(shorter)
+
+    def pairs(texts: pa.Array) -> Iterator[np.ndarray]:
+        for tokens, first in _tokens(texts):
+            for _ in range(order - 2):
+                tokens = _longer(tokens)
+            ends = _within(first, len(tokens)) >= order - 1
+            if parts.value is not None:
+                repeated = _may_hold(parts.value, tokens)
+                ends[1:] &= repeated[1:] & repeated[:-1]
+            ends = np.flatnonzero(ends)
+            yield np.stack([tokens[ends - 1], tokens[ends], _longer(tokens)[ends]], axis=1)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in _chunks(pairs(batch.column("text"))):
+                grams, at, n = np.unique(found[:, 2], return_index=True, return_counts=True)
+                yield _packed(_range_of(grams, n_ranges), n_ranges, {"prefix": found[at, 0], "suffix": found[at, 1], "n": n.astype(np.int32)})
+
+    def count(table: pa.Table) -> pa.Table:
+        prefix, suffix, n = _unpacked(table, "prefix", np.uint64), _unpacked(table, "suffix", np.uint64), _unpacked(table, "n", np.int32)
+        grams = W.run_hashes(np.stack([prefix, suffix], axis=1).ravel(), 2)[::2]
+        order = np.argsort(grams)
+        grams = grams[order]
+        first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+        sums = np.add.reduceat(n[order], first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
+        kept = sums >= LEAST_COUNT
+        at = order[first[kept]]
+        return pa.table({"gram": grams[first[kept]].view(np.int64), "prefix": prefix[at].view(np.int64), "suffix": suffix[at].view(np.int64), "n": sums[kept]})
+
+    dealt = texts.select("text").mapInArrow(deal, "range long, prefix binary, suffix binary, n binary")
+    return dealt.groupBy("range").applyInArrow(count, "gram long, prefix long, suffix long, n long")
 
 
 class Model(NamedTuple):
-    levels: list[Level]
+    levels: list[Level]  # the frequent n-grams
     words: DataFrame  # gram, n: counts of all words
+    weights: DataFrame  # gram, size, n, probability, failure: all states, without the probabilities of single words
+    known: np.ndarray  # filter of the grams in weights
     n_tokens: int
     n_words: int
 
 
+def _smoothed(n: Column, n_tokens: int, n_words: int) -> Column:
+    return F.log10((n + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
+
+
+def _arcs(grams: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Rows (gram, prefix, n, below, score): log10 probability of the last word by the n-gram and by its suffix."""
+    below = shorter.select(F.col("gram").alias("suffix"), F.col("score").alias("below"))
+    state = shorter.select(F.col("gram").alias("prefix"), F.col("n").alias("n_state"))
+    return grams.join(below, "suffix").join(state, "prefix").select("gram", "prefix", "n", "below", F.log10((F.col("n") - DISCOUNT) / F.col("n_state")).alias("score"))
+
+
+def _failures(arcs: DataFrame) -> DataFrame:
+    """Rows (prefix, failure): log10 weight of each state's failure arc."""
+    rest = [F.greatest(1 - F.sum(F.pow(F.lit(10.0), c)), F.lit(1e-9)) for c in ("score", "below")]
+    return arcs.groupBy("prefix").agg(F.log10(rest[0] / rest[1]).alias("failure"))
+
+
 def learn(docs: DataFrame, text_column: str = "text", least_shares: tuple[float, ...] = LEAST_SHARES) -> Model:
-    """Count words and frequent n-grams over all docs; null texts are empty and count as one END."""
+    """Count words and repeated n-grams over all docs; null texts are empty and count as one END."""
     texts = docs.select(F.col(text_column).alias("text"))
-    words = stored(count_grams(texts, 1, None), "word-counts")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    grams, counts = _frequent(words, least_shares[0] * total[0])
-    probability = np.log10((counts + 0.5) / (total[0] + 0.5 * (total[1] + 1)))
-    levels = [Level(grams, probability, np.zeros(len(grams)))]
-    for order, share in enumerate(least_shares[1:], 2):
-        contexts = grams[counts >= share * total[0]]
-        new, prefix, suffix, n = _frequent(count_grams(texts, order, contexts), max(2.0, share * total[0]))
-        state, lower = _place(levels[-1].grams, prefix), _place(levels[-1].grams, suffix)
-        share_of_state = (n - DISCOUNT) / counts[state]
-        explicit = np.bincount(state, share_of_state, len(grams))
-        below = np.bincount(state, 10 ** levels[-1].probability[lower], len(grams))
-        levels[-1] = levels[-1]._replace(failure=np.log10(np.maximum(1 - explicit, 1e-9) / np.maximum(1 - below, 1e-9)))
-        levels.append(Level(new, np.log10(share_of_state), np.zeros(len(new))))
-        grams, counts = new, n
-    return Model(levels, words, total[0], total[1])
-
-
-def _traverse(tokens: np.ndarray, first: np.ndarray, levels: list[Level]) -> tuple[np.ndarray, np.ndarray]:
-    """Log10 probability of each token after those before it, and whether only the word table knows it.
-
-    The state before a token is the longest known n-gram that ends there. From it, failure
-    arcs are followed until a state has an arc for the token. The word table's share is left
-    out for words that it alone knows.
+    words = stored(count_words(texts), "word-counts")
+    n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    shorter, levels, weights = words.withColumn("score", _smoothed(F.col("n"), n_tokens, n_words)), [], []
+    arcs = shorter.select("gram", "n", F.lit(0.0).alias("probability"))
+    known = None
+    for size in range(1, len(least_shares) + 1):
+        if size < len(least_shares):
+            longer = stored(_arcs(repeated_grams(texts, size + 1, n_tokens, known), shorter), f"arcs-{size + 1}")
+            known = _filter_of(longer) if size + 2 <= len(least_shares) else None
+            failures = stored(_failures(longer), f"failures-{size}")
+            states = arcs.join(failures.withColumnRenamed("prefix", "gram"), "gram", "left" if size > 1 else "inner")
+            weights.append(states.select("gram", F.lit(size).alias("size"), "n", "probability", F.coalesce("failure", F.lit(0.0)).alias("failure")))
+            arcs = longer.join(failures, "prefix").select("gram", "n", (F.col("score") - F.col("failure") - F.col("below")).alias("probability"))
+            shorter = longer
+        else:
+            weights.append(arcs.select("gram", F.lit(size).alias("size"), "n", "probability", F.lit(0.0).alias("failure")))
+    table = weights[0]
+    for more in weights[1:]:
+        table = table.unionByName(more)
+    table = stored(table, "automaton")
+    for size, share in enumerate(least_shares, 1):
+        frequent = table.where((F.col("size") == size) & (F.col("n") >= share * n_tokens))
+        if size == 1:
+            single = words.where(F.col("n") >= share * n_tokens).withColumn("probability", _smoothed(F.col("n"), n_tokens, n_words))
+            frequent = single.join(frequent.select("gram", "failure"), "gram", "left").fillna(0.0, ["failure"])
+        levels.append(_level(frequent))
+    return Model(levels, words, table, _filter_of(table), n_tokens, n_words)
+
+
+def _level(frequent: DataFrame) -> Level:
+    """The frequent n-grams of one order; at most 1 / share rows."""
+    rows = frequent.select("gram", "probability", "failure").toArrow()
+    grams = rows.column("gram").to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return Level(grams[order], *(rows.column(c).to_numpy()[order] for c in ("probability", "failure")))
+
+
+def _traverse(tokens: np.ndarray, first: np.ndarray, levels: list[Level]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Log10 probability of each token after those before it, as far as levels know it.
+
+    Also the n-gram of each order that ends at each token, and where it isn't in levels.
+    END is no state, so nothing is carried into the next text.
     """
-    score, open_ = np.zeros(len(tokens)), np.ones(len(tokens), bool)
-    within = _within(first, len(tokens))
-    for order in range(len(levels), 0, -1):
-        arc = np.where(open_ & (within >= order - 1), _place(levels[order - 1].grams, _grams(tokens, order)), -1)
-        taken = arc >= 0
-        score[taken] += levels[order - 1].probability[arc[taken]]
-        open_ &= ~taken
-        if order > 1:
-            state = np.append(-1, _place(levels[order - 2].grams, _grams(tokens, order - 1))[:-1])
-            fails = open_ & (within >= order - 1) & (state >= 0)
-            score[fails] += levels[order - 2].failure[state[fails]]
-    return score, open_
+    score, grams, within = np.zeros(len(tokens) + 1), tokens, _within(first, len(tokens))
+    all_grams, open_ = [], []
+    for order, level in enumerate(levels, 1):
+        grams = _longer(grams) if order > 1 else grams
+        there = within >= order - 1
+        arc = np.where(there, _place(level.grams, grams), -1)
+        taken = np.flatnonzero(arc >= 0)
+        score[taken] += level.probability[arc[taken]]
+        score[taken + 1] += level.failure[arc[taken]]
+        all_grams.append(grams)
+        open_.append(there & (arc < 0))
+    return score[:-1], all_grams, open_
+
+
+def _weights_of_rarer_grams(texts: DataFrame, model: Model, levels: Broadcast) -> DataFrame:
+    """Rows (place, more): summed weights of each text's n-grams that aren't in memory."""
+    n_ranges = _ranges_for(model.n_tokens)
+    known_grams = texts.sparkSession.sparkContext.broadcast(model.known)
+
+    def asked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        places, at = batch.column("place").to_numpy(), 0
+        for tokens, first in _tokens(batch.column("text")):
+            place = np.repeat(places[at : at + len(first) - 1], np.diff(first)).view(np.uint64)
+            _, grams, open_ = _traverse(tokens, first, levels.value)
+            yield np.concatenate([np.stack([g[o], place[o]], axis=1) for g, o in ((g, o & _may_hold(known_grams.value, g)) for g, o in zip(grams, open_, strict=True))])
+            at += len(first) - 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in _chunks(asked(batch)):
+                ranges = _range_of(found[:, 0], n_ranges).astype(np.min_scalar_type(n_ranges))
+                order = np.argsort(ranges, kind="stable")
+                yield _packed(ranges[order], n_ranges, {"grams": found[order, 0], "places": found[order, 1]})
+
+    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+        grams = known.column("gram").to_numpy().view(np.uint64)
+        order = np.argsort(grams)
+        at = _place(grams[order], _unpacked(asked, "grams", np.uint64))
+        found = at >= 0
+        places, which = np.unique(_unpacked(asked, "places", np.int64)[found], return_inverse=True)
+        return pa.table({"place": places, "more": np.bincount(which, known.column("weight").to_numpy()[order][at[found]], len(places)).astype(float)})
+
+    in_range = F.shiftright(F.shiftrightunsigned("gram", 40) * n_ranges, 24)
+    known = model.weights.select(in_range.alias("range"), "gram", (F.col("probability") + F.col("failure")).alias("weight"))
+    dealt = texts.select("place", "text").mapInArrow(deal, "range long, grams binary, places binary")
+    return dealt.groupBy("range").cogroup(known.groupBy("range")).applyInArrow(look_up, "place long, more double").groupBy("place").agg(F.sum("more").alias("more"))
 
 
 def log_probabilities(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -158,17 +311,18 @@ def log_probabilities(docs: DataFrame, model: Model, id_column: str = "doc_id",
     whole text under the single-word distribution and under the automaton.
     """
     levels = docs.sparkSession.sparkContext.broadcast(model.levels)
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rare = T.ArrayType(T.LongType())
-    schema = T.StructType([T.StructField("place", T.LongType()), rows.schema["id"], T.StructField("n_tokens", T.LongType()), T.StructField("n_rare", T.LongType()), T.StructField("base", T.DoubleType()), T.StructField("score", T.DoubleType()), T.StructField("rare", rare)])
+    # place names a row from here on; the table is stored, so it stays the same if tasks run again.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("place"), F.col(id_column).alias("id"), F.col(text_column).alias("text")), "placed-texts")
+    schema = T.StructType([T.StructField("place", T.LongType()), rows.schema["id"], T.StructField("n_tokens", T.LongType()), T.StructField("n_rare", T.LongType()), T.StructField("base", T.DoubleType()), T.StructField("score", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))])
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = TaskContext.get().partitionId() << 40
         for batch in batches:
             n_tokens, n_rare, base, score, rare = [], [], [], [], []
             for tokens, first in _tokens(batch.column("text")):
-                each, unknown = _traverse(tokens, first, levels.value)
-                single, _ = _traverse(tokens, first, levels.value[:1])
+                each, _, (unknown, *_) = _traverse(tokens, first, levels.value)
+                known = _place(levels.value[0].grams, tokens)
+                single = np.zeros(len(tokens))
+                single[~unknown] = levels.value[0].probability[known[~unknown]]
                 n_tokens.append(np.diff(first))
                 for values, out in ((unknown, n_rare), (single, base), (each, score)):
                     out.append(np.add.reduceat(values, first[:-1], dtype=np.int64 if values.dtype == bool else float))
@@ -176,19 +330,18 @@ def log_probabilities(docs: DataFrame, model: Model, id_column: str = "doc_id",
             n = np.concatenate([np.zeros(1, np.int64), *n_rare])
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum(n), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
             columns = [np.concatenate([np.zeros(0, kind), *x]) for x, kind in ((n_tokens, np.int64), (n_rare, np.int64), (base, float), (score, float))]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(place, place + len(batch))), batch.column("id"), *map(pa.array, columns), lists], schema.names)
-            place += len(batch)
+            yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("id"), *map(pa.array, columns), lists], schema.names)
 
-    # place names a row from here on; the table is stored, so it stays the same if tasks run again.
     scored = stored(rows.mapInArrow(traverse, schema), "traversed-texts")
-    smoothed = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
+    smoothed = _smoothed(F.coalesce("n", F.lit(0)), model.n_tokens, model.n_words)
     asked = scored.select("place", F.explode("rare").alias("gram"))
     found = asked.join(model.words, "gram", "left").groupBy("place").agg(F.sum(smoothed).alias("below"), F.count("n").alias("n_found"))
     below, n_found = F.coalesce("below", F.lit(0.0)), F.coalesce("n_found", F.lit(0))
-    return scored.drop("rare").join(found, "place", "left").select(
+    more = _weights_of_rarer_grams(rows, model, levels)
+    return scored.drop("rare").join(found, "place", "left").join(more, "place", "left").select(
         F.col("id").alias(id_column),
         "n_tokens",
         (F.col("n_tokens") - F.col("n_rare") + n_found).alias("n_known"),
         (F.col("base") + below).alias("base_score"),
-        (F.col("score") + below).alias("score"),
+        (F.col("score") + below + F.coalesce("more", F.lit(0.0))).alias("score"),
     )

@@ -157,6 +157,30 @@ def test_backoff_probabilities_sum_to_one(docs):
     assert 0.99 < total < 1.0
 
 
+def test_backoff_scores_equal_plain_python(docs):
+    """All repeated n-grams count, whether they are held in memory or not."""
+    texts = sentences(6, 150, [f"w{i}" for i in range(12)]) + ["seldom seen words"] * 2
+    tokens = [[*t.split(), None] for t in texts]
+    n_of = [Counter(tuple(t[i : i + k]) for t in tokens for i in range(len(t) - k + 1)) for k in (1, 2, 3)]
+    total, words = sum(n_of[0].values()), len(n_of[0])
+
+    def probability(context, word):
+        if not context:
+            return (n_of[0][word,] + 0.5) / (total + 0.5 * (words + 1))
+        if n_of[len(context)][*context, word] >= 2:
+            return (n_of[len(context)][*context, word] - 0.5) / n_of[len(context) - 1][context]
+        after = [g[-1] for g, n in n_of[len(context)].items() if n >= 2 and g[:-1] == context]
+        rest = (1 - sum(probability(context, w) for w in after)) / (1 - sum(probability(context[1:], w) for w in after)) if after else 1
+        return rest * probability(context[1:], word)
+
+    asked = dict(enumerate([*texts[:5], "seldom seen words", "w1 seldom seen w2 w2", "new seldom", ""]))
+    for share in (1e-9, 0.05, 2.0):
+        model = backoff_model.learn(docs(list(enumerate(texts))), least_shares=(share,) * 3)
+        for row in backoff_model.log_probabilities(docs(list(asked.items())), model).collect():
+            text = [*asked[row["doc_id"]].split(), None]
+            assert row["score"] == pytest.approx(sum(math.log10(probability(tuple(text[max(0, i - 2) : i]), w)) for i, w in enumerate(text)))
+
+
 @pytest.mark.parametrize("disguised,plain", [("1d10t", "idiot"), ("i.d.i.o.t", "idiot"), ("l0$er", "loser"), ("stuuupid", "stupid")])
 def test_restored_words(spark, docs, disguised, plain):
     trigrams = toxicity.learn_trigrams(docs([(i, "the loser is an idiot and stupid " * 3) for i in range(5)]))
