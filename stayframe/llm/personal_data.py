@@ -31,12 +31,29 @@ DISGUISED_CHARACTER = re.compile("[" + "".join(LOOK_ALIKES) + "！-～․‐-―
 SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9", "plus": "+"}
 SPELLED_RUN = re.compile(r"\b(?:(?:" + "|".join(SPELLED) + r"|[0-9]{1,4})\b[ ,-]{0,2}){8,}", re.IGNORECASE)
 SPELLED_WORD = re.compile(rf"({'|'.join(SPELLED)})(?:[ ,-]{{1,2}}(?={'|'.join(SPELLED)}|[0-9]))?", re.IGNORECASE)
-AT, DOT = r"(?: {0,2}[\[({] {0,2}(?:at|@) {0,2}[\])}] {0,2}| at | AT )", r"(?: {0,2}[\[({] {0,2}(?:dot|\.) {0,2}[\])}] {0,2}| dot | DOT )"
-SPELLED_ADDRESS = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}(?:{AT}[A-Za-z0-9-]{{1,63}}(?:(?:{DOT}|\.)[A-Za-z0-9-]{{1,63}})+|@[A-Za-z0-9-]{{1,63}}(?:{DOT}[A-Za-z0-9-]{{1,63}})+)")
-#: With bare words for its marks, an address must end in one of these.
-TOP_DOMAINS = frozenset("com org net edu gov info io co de fr es it nl uk eu us ca au example".split())
+AT, DOT = (rf"(?i: {{0,2}}[\[({{] {{0,2}}(?:{word}|{sign}) {{0,2}}[\])}}] {{0,2}}| {word} )" for word, sign in (("at", "@"), ("dot", r"\.")))
+LOCAL, LABEL = "[A-Za-z0-9._%+-]{1,64}", "[A-Za-z0-9-]{1,63}"
+SPELLED_ADDRESS = re.compile(rf"(?<![A-Za-z0-9._%+-]){LOCAL}(?:{DOT}{LOCAL}){{0,5}}(?:{AT}|@)(?P<domain>{LABEL}(?:(?:{DOT}|\.){LABEL})+)")
+#: "look at example.com" can't be told from an address, so it is taken for one.
+#: With bare words for its marks, an address must end in a country's or one of these other top domains.
+TOP_DOMAINS = frozenset(
+    "com org net edu gov mil int info biz name pro aero coop museum jobs mobi travel tel cat asia post arpa example test invalid "
+    "app dev page blog shop store online site website tech cloud email xyz club live life world today news media agency company group team work works "
+    "space top vip wiki art design studio digital network systems solutions services support center community foundation institute academy school university "
+    "health care clinic bank finance law legal berlin hamburg koeln cologne bayern ruhr saarland wien tirol swiss paris bzh corsica alsace london scot wales irish "
+    "madrid barcelona gal eus amsterdam frl brussels vlaanderen gent moscow tokyo osaka kyoto nyc miami boston vegas sydney melbourne "
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz "
+    "de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it "
+    "je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz "
+    "om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz "
+    "ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw".split()
+)
+#: "at the dot in" names no host.
+NO_HOSTS = frozenset("the a an this that these those each every his her its my your our their".split())
 MARK = re.compile(f"(?P<at>{AT})|(?P<dot>{DOT})")
-MAY_HOLD_ADDRESS = re.compile(r"dot|DOT|[\[({] {0,2}(?:at|@)")
+#: Part of every spelled address.
+MAY_HOLD_ADDRESS = re.compile(rf"(?:{AT}|@){LABEL}(?:{DOT}|\.)[A-Za-z0-9-]")
+NEXT_LABEL = re.compile(rf"(?:{DOT}|\.)({LABEL})")
 
 
 class Span(NamedTuple):
@@ -111,14 +128,24 @@ def _look_alike(character: str) -> str:
     return LOOK_ALIKES.get(character) or unicodedata.normalize("NFKC", character)[:1]
 
 
+def _end_of_address(address: re.Match[str]) -> int:
+    """Where a spelled address ends, or -1 if it is none. Capitals after a full stop, as in "at home.In", begin a sentence."""
+    if re.search(r"[\[({]", address.group()):
+        return address.end()
+    if re.match(LABEL, address["domain"]).group().lower() in NO_HOSTS:
+        return -1
+    ends = [m.end() for m in NEXT_LABEL.finditer(address["domain"]) if m[1].lower() in TOP_DOMAINS and not m[1].istitle()]
+    return address.start("domain") + ends[-1] if ends else -1
+
+
 def disguised_spans(text: str) -> list[Span]:
     """Personal data that only shows once disguises are undone."""
     restored = Restored(text)
     if not text.isascii() and DISGUISED_CHARACTER.search(text):
         restored.replace([(m.start(), m.end(), _look_alike(m.group())) for m in DISGUISED_CHARACTER.finditer(text)])
     if MAY_HOLD_ADDRESS.search(restored.text):
-        addresses = [a for a in SPELLED_ADDRESS.finditer(restored.text) if re.search(r"[\[({]", a.group()) or re.split("[ .]", a.group())[-1].lower() in TOP_DOMAINS]
-        restored.replace([(a.start() + m.start(), a.start() + m.end(), "@" if m["at"] else ".") for a in addresses for m in MARK.finditer(a.group())])
+        addresses = [(a.start(), _end_of_address(a)) for a in SPELLED_ADDRESS.finditer(restored.text)]
+        restored.replace([(start + m.start(), start + m.end(), "@" if m["at"] else ".") for start, end in addresses if end >= 0 for m in MARK.finditer(restored.text[start:end])])
     runs = list(SPELLED_RUN.finditer(restored.text))
     if runs:
         restored.replace([(run.start() + m.start(), run.start() + m.end(), SPELLED[m[1].lower()]) for run in runs for m in SPELLED_WORD.finditer(run.group())])

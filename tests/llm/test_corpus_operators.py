@@ -99,6 +99,11 @@ def test_personal_data_plain_and_disguised(docs):
         "call plus one five five five one two three four five six seven!": ["plus one five five five one two three four five six seven"],
         "4111 1111 1111 1111 or 4111 1111 1111 1112": ["4111 1111 1111 1111"],
         "look at the dot on it": [],
+        "look at the dot in it, at home.In May": [],
+        "to jane [AT] example [DOT] com": ["jane [AT] example [DOT] com"],
+        "ask max at firma dot ch or eva At firma Dot pl": ["max at firma dot ch", "eva At firma Dot pl"],
+        "write jane at example.com": ["jane at example.com"],
+        "john dot smith at example dot com": ["john dot smith at example dot com"],
     }
     rows = {r["doc_id"]: r for r in personal_data.with_personal_spans(docs(list(enumerate(cases)))).collect()}
     for i, (text, wanted) in enumerate(cases.items()):
