@@ -36,11 +36,11 @@ DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
 SEPARATORS = frozenset(".-_*~'`/\\,: ")
 #: Log10 costs of the channel.
 SUBSTITUTED, DROPPED, UNKNOWN = -0.5, -0.3, -6.0
-#: Longer words are no disguised words but keys, links and the like.
-LONGEST_DISGUISE = 40
 
 SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+€£])(?:[ .*_-]{1,2}(?:[^\W_]|[@$!|+€£])){3,}(?!\S)")
 DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[^\W_][^\w\s,;:?)\"]+\w|.*[^\W\d_]\d|.*\d[^\W\d_]|.*(\w)\1\1|[@$!|+€£(]\w)")
+#: Between the words of a spaced run, gaps are wider than between letters.
+WIDE_GAP = re.compile(r"[ .*_-]{2}")
 EDGES = "\"'()[]{}<>.,;:?!*&%#|$"
 
 ALPHABET = "\x00abcdefghijklmnopqrstuvwxyz\x01"  # \x00 ends a word, \x01 is any other letter
@@ -77,38 +77,45 @@ def learn_trigrams(texts: DataFrame) -> np.ndarray:
 
 
 def restore(word: str, trigrams: np.ndarray) -> str:
-    """The most probable letters behind a disguised word."""
-    paths = {(0, 0): (0.0, "")}
+    """The most probable letters behind a disguised word, in time proportional to its length."""
+    # A path is its last letter and the path before it.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for character in word:
         options = [(character, 0.0)] if character.isalpha() else [(c, SUBSTITUTED) for c in DISGUISES.get(character, "")]
-        best: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
+        best: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (a, b), (score, path) in paths.items():
             for letter, cost in options:
                 symbol = PLACE.get(letter, len(ALPHABET) - 1)
                 new = score + cost + trigrams[a, b, symbol]
                 if (b, symbol) not in best or best[b, symbol][0] < new:
-                    best[b, symbol] = (new, text + letter)
-            repeated = text[-1:] and any(letter == text[-1] for letter, _ in options)
+                    best[b, symbol] = (new, (letter, path))
+            repeated = path and any(letter == path[0] for letter, _ in options)
             if repeated or not options or character in SEPARATORS:
                 new = score + (DROPPED if repeated or character in SEPARATORS else UNKNOWN)
                 if (a, b) not in best or best[a, b][0] < new:
-                    best[a, b] = (new, text)
+                    best[a, b] = (new, path)
         paths = best
-    return max((score + trigrams[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    _, path = max(((score + trigrams[a, b, 0], path) for (a, b), (score, path) in paths.items()), key=lambda x: x[0])
+    letters = []
+    while path:
+        letter, path = path
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def restored_words(text: str, trigrams: np.ndarray, known: dict[str, str]) -> set[str]:
     """The distinct words of a text, lower-cased and without disguise. known remembers words."""
     text = text.lower()
     words = {known.get(w) or known.setdefault(w, _plain(w, trigrams)) for w in set(text.split())}
-    return words | {restore(m.group(), trigrams) for m in SPACED.finditer(text) if len(m.group()) <= LONGEST_DISGUISE}
+    runs = {m.group() for m in SPACED.finditer(text)}
+    return words | {restore(part, trigrams) for run in runs for part in {run, *WIDE_GAP.split(run)} if len(part) > 1}
 
 
 def _plain(word: str, trigrams: np.ndarray) -> str:
     bare = word.strip(EDGES) or word
     if bare.isalpha() and not re.search(r"(.)\1\1", bare):
         return bare
-    return (restore(word, trigrams) or bare) if len(word) <= LONGEST_DISGUISE and DISGUISED.match(word) else bare
+    return (restore(word, trigrams) or bare) if DISGUISED.match(word) else bare
 
 
 def word_parts(word: str) -> set[str]:

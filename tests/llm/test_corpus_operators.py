@@ -192,6 +192,14 @@ def test_restored_words(spark, docs, disguised, plain):
     assert toxicity.restore(disguised, trigrams) == plain
 
 
+def test_long_disguises_are_restored(docs):
+    # A made-up insult, spaced out over a whole sentence, and a long word with separators.
+    trigrams = toxicity.learn_trigrams(docs([(i, "you are a worthless idiot " * 3) for i in range(5)]))
+    assert {"worthless", "idiot"} <= toxicity.restored_words("y o u  a r e  a  w o r t h l e s s  i d i o t", trigrams, {})
+    assert any("idiot" in word for word in toxicity.restored_words("y o u a r e a w o r t h l e s s i d i o t", trigrams, {}))
+    assert toxicity.restored_words("you.are.a.worthless.worthless.worthless.1d10t", trigrams, {}) == {"youareaworthlessworthlessworthlessidiot"}
+
+
 def test_held_out_accuracy(spark, sf01):
     """Languages and toxicity of documents that the models haven't seen."""
     from stayframe.llm import queries
