@@ -210,3 +210,14 @@ def test_held_out_accuracy(spark, sf01):
     toxic = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{sf01}/labels.parquet").collect()}
     scored = [r for r in queries.document_toxicity(spark, sf01).collect() if r["held_out"] and r["doc_id"] in toxic]
     assert sum(toxic[r["doc_id"]] == r["predicted"] for r in scored) > 0.9 * len(scored)
+
+
+def test_toxic_texts_are_found_in_each_language(spark, data_root):
+    from stayframe.llm import queries
+
+    folder = f"{data_root}/sf0.1"
+    truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").join(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic"), "doc_id").where("lang IS NOT NULL AND toxic IS NOT NULL")
+    found = queries.document_toxicity(spark, folder).where("held_out").join(truth, "doc_id").groupBy("lang", "toxic").agg({"predicted": "avg"}).collect()
+    share = {(lang, toxic > 0): predicted for lang, toxic, predicted in found}
+    for lang in ("de", "en", "es", "fr"):
+        assert share[lang, True] > 0.6 and share[lang, False] < 0.15, share
