@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.llm import backoff_model, decontamination, language_id, personal_data, quality_ledger, sentencepiece_codec, similar_documents, toxicity
+from stayframe.llm import backoff_model, decontamination, language_id, line_dedup, personal_data, quality_ledger, sentencepiece_codec, similar_documents, toxicity
 from stayframe.llm.expressions import count_of, fold_of
 from stayframe.sources.tables import read_table
 
@@ -96,3 +96,9 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     model = backoff_model.learn(docs.where(~held_out))
     scores = backoff_model.log_probabilities(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document, and how many it loses because a later document has them too; a digest of what stays."""
+    cut = line_dedup.without_common_lines(read_table(spark, data_dir, "documents"), least_chars=20, least_documents=3)
+    return cut.select("doc_id", "n_lines", "n_dropped", sha256_of(F.col("text")).alias("kept_sha256"))
