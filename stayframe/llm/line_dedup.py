@@ -26,6 +26,8 @@ from stayframe.llm.scratch import stored
 
 #: A filter has 2 ** FILTER_BITS bits (32 MB), in 2 ** SEGMENT_BITS segments. A line sets two bits of one segment.
 FILTER_BITS, SEGMENT_BITS = 28, 8
+#: Lines that are held by so large a share of all rows are few enough to be sent to all tasks.
+MOST_FREQUENT = 1000
 #: Lines whose bits are put together before they are sent on.
 CHUNK_LINES = 1 << 20
 
@@ -127,6 +129,17 @@ def suspected_lines(texts: DataFrame, least_chars: int, filter_bits: int = FILTE
     return texts.select("id", "text").mapInArrow(find, schema)
 
 
+def _with_keepers(holders: DataFrame, common: DataFrame) -> DataFrame:
+    """holders with the keeper of each common line; others are left out.
+
+    A line with more than 1 / MOST_FREQUENT of all rows is looked up where its rows are, so no
+    task gets them all. There are fewer than MOST_FREQUENT such lines.
+    """
+    often = common.where(F.col("n") > holders.count() / MOST_FREQUENT).select("key", "keeper")
+    rest = common.join(F.broadcast(often), "key", "left_anti").select("key", "keeper")
+    return holders.join(F.broadcast(often), "key").unionByName(holders.join(F.broadcast(often), "key", "left_anti").join(rest, "key"))
+
+
 def _key(line: Column) -> Column:
     lowered = F.translate(F.btrim(line, F.lit(BLANKS)), string.ascii_uppercase, string.ascii_lowercase)
     return F.unhex(F.sha2(F.encode(lowered, "UTF-8"), 256))
@@ -147,7 +160,7 @@ def without_common_lines(docs: DataFrame, least_chars: int = 20, least_documents
     rows = texts_of(docs, id_column, text_column, keep_rows)
     holders = stored(suspected_lines(rows.select("id", "text"), least_chars, filter_bits).distinct(), "repeated-lines")
     common = holders.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= least_documents)
-    lost = holders.join(common, "key").where("id IS NULL OR id < keeper").groupBy("id").agg(F.collect_list("key").alias("lost"))
+    lost = _with_keepers(holders, stored(common, "common-lines")).where("id IS NULL OR id < keeper").groupBy("id").agg(F.collect_list("key").alias("lost"))
     lost = stored(lost, "dropped-lines").withColumnRenamed("id", "lost_id")
     joined = rows.join(lost, F.col("id").eqNullSafe(F.col("lost_id")), "left")
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
