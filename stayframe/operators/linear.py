@@ -1,14 +1,13 @@
 """Least squares with patient-clustered covariance, computed from aggregates.
 
-Row data never leaves the executors. One aggregation gives the cross-product
-moments X'X, X'y and y'y (K(K+1)/2 + 2K + 1 sums for K terms, each summed
-map-side first); the K x K solve happens on the Spark driver. Clustered errors
-need a second pass: per-cluster score sums s_g = sum x_i e_i (grouped with
-partial aggregation, so a patient with a third of all rows is no straggler)
-and then the sum of their outer products.
-
-The pseudo-inverse gives the minimum-norm solution of a singular design, such
-as a flag that is always 0.
+Row data never leaves the executors. One aggregation gives means and centred cross products
+of all columns, which tasks merge without losing digits; the K x K solve happens on the Spark
+driver, on columns scaled to equal length, so a predictor in the millions does no harm.
+Clustered errors need a second pass: per-cluster score sums s_g = sum x_i e_i (grouped with
+partial aggregation, so a patient with a third of all rows is no straggler) and then the sum
+of their outer products.
+
+A singular design, such as a flag that is always 0, gets the minimum-norm solution.
 """
 
 from __future__ import annotations
@@ -55,50 +54,47 @@ def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 @dataclass
 class Moments:
-    """Cross-product moments of a design: X'X, X'y, y'y, sum y and the row count."""
+    """Row count, means and centred cross products of the terms after the constant, and of the target as last column."""
 
     terms: list[str]
-    xtx: np.ndarray
-    xty: np.ndarray
-    yty: float
-    sum_y: float
     n: int
+    mean: np.ndarray
+    centred: np.ndarray
+
+    def __add__(self, other: "Moments") -> "Moments":
+        n = self.n + other.n
+        apart = other.mean - self.mean
+        return Moments(self.terms, n, self.mean + apart * (other.n / max(n, 1)),
+                       self.centred + other.centred + np.outer(apart, apart) * (self.n * other.n / max(n, 1)))
 
-    def __sub__(self, other: "Moments") -> "Moments":
-        return Moments(self.terms, self.xtx - other.xtx, self.xty - other.xty,
-                       self.yty - other.yty, self.sum_y - other.sum_y, self.n - other.n)
+    @property
+    def xtx(self) -> np.ndarray:
+        """X'X with the constant first."""
+        x = np.append(1.0, self.mean[:-1])
+        out = self.n * np.outer(x, x)
+        out[1:, 1:] += self.centred[:-1, :-1]
+        return out
 
 
 def _moment_aggs(terms: Sequence[str], target: str) -> list[Column]:
-    aggs = []
-    k = len(terms)
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.sum(F.col(terms[i]) * F.col(terms[j])).alias(f"xx_{i}_{j}"))
-    for i in range(k):
-        aggs.append(F.sum(F.col(terms[i]) * F.col(target)).alias(f"xy_{i}"))
-    aggs.append(F.sum(F.col(target) * F.col(target)).alias("yy"))
-    aggs.append(F.sum(F.col(target)).alias("sy"))
-    aggs.append(F.count(F.lit(1)).alias("n"))
-    return aggs
+    columns = [*terms[1:], target]
+    aggs = [F.avg(c).alias(f"mean_{i}") for i, c in enumerate(columns)]
+    aggs += [F.covar_pop(a, columns[j]).alias(f"cov_{i}_{j}") for i, a in enumerate(columns) for j in range(i, len(columns))]
+    return [*aggs, F.count(F.lit(1)).alias("n")]
 
 
 def _moments_from_row(row, terms: Sequence[str]) -> Moments:
     k = len(terms)
-    xtx = np.zeros((k, k))
+    centred = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
-            v = row[f"xx_{i}_{j}"] or 0.0
-            xtx[i, j] = xtx[j, i] = v
-    xty = np.array([row[f"xy_{i}"] or 0.0 for i in range(k)])
-    return Moments(list(terms), xtx, xty, float(row["yy"] or 0.0), float(row["sy"] or 0.0),
-                   int(row["n"] or 0))
+            centred[i, j] = centred[j, i] = (row[f"cov_{i}_{j}"] or 0.0) * row["n"]
+    return Moments(list(terms), int(row["n"]), np.array([row[f"mean_{i}"] or 0.0 for i in range(k)]), centred)
 
 
 def cross_moments(design: DataFrame, terms: Sequence[str], target: str) -> Moments:
-    """X'X, X'y, y'y, sum y and N in one distributed aggregation."""
-    row = design.agg(*_moment_aggs(terms, target)).collect()[0]
-    return _moments_from_row(row, terms)
+    """Moments of a design in one distributed aggregation; terms begin with the constant."""
+    return _moments_from_row(design.agg(*_moment_aggs(terms, target)).collect()[0], terms)
 
 
 def grouped_cross_moments(design: DataFrame, terms: Sequence[str], target: str,
@@ -108,20 +104,56 @@ def grouped_cross_moments(design: DataFrame, terms: Sequence[str], target: str,
     return {r[group]: _moments_from_row(r, terms) for r in rows}
 
 
-#: Eigenvalues of X'X below this share of the largest count as zero.
+#: Eigenvalues of the scaled cross products below this share of the largest count as zero, and so does a spread below this share of the mean.
 PINV_CUTOFF = 1e-12
 
 
-def pinv_solve(m: Moments) -> tuple[np.ndarray, np.ndarray]:
-    """(B, beta) with B = pinv(X'X) and beta = B X'y, the minimum-norm solution."""
-    b = np.linalg.pinv(m.xtx, rcond=PINV_CUTOFF, hermitian=True)
-    return b, b @ m.xty
+@dataclass
+class Solution:
+    """The minimum-norm least-squares solution of some moments.
 
+    The columns z of the solved design are the constant and (x - mean) / length. inverse is the
+    pseudo-inverse of Z'Z, and to_terms turns coefficients of z into those of the terms, so
+    pinv(X'X) = to_terms inverse to_terms'.
+    """
 
-def design_rank(xtx: np.ndarray) -> int:
-    """Rank of X: eigenvalues of X'X that pinv_solve doesn't treat as zero."""
-    eig = np.linalg.eigvalsh(xtx)
-    return int((eig > PINV_CUTOFF * max(eig.max(), 0.0)).sum())
+    beta: np.ndarray
+    rank: int
+    mean: np.ndarray
+    length: np.ndarray
+    inverse: np.ndarray
+    to_terms: np.ndarray
+
+    def columns(self, terms: Sequence[str]) -> list[Column]:
+        """The columns z of a design."""
+        return [F.lit(1.0), *((F.col(t) - float(m)) / float(d) for t, m, d in zip(terms[1:], self.mean, self.length))]
+
+
+def unscaling(mean: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The matrix that turns coefficients of the columns z into those of the terms."""
+    matrix = np.diag(np.append(1.0, 1 / length))
+    matrix[0, 1:] = -mean / length
+    return matrix
+
+
+def solve(m: Moments) -> Solution:
+    k = len(m.terms)
+    mean, spread = m.mean[:-1], np.diag(m.centred)[:-1]
+    varies = spread > m.n * (PINV_CUTOFF * mean) ** 2
+    length = np.sqrt(np.where(varies, spread, 1.0))
+    scaled = np.where(np.outer(varies, varies), m.centred[:-1, :-1] / np.outer(length, length), 0.0)
+    values, vectors = np.linalg.eigh(scaled)
+    used = values > PINV_CUTOFF * max(values.max(initial=0.0), 0.5)
+    inverse = np.zeros((k, k))
+    inverse[0, 0] = 1 / max(m.n, 1)
+    inverse[1:, 1:] = (vectors[:, used] / values[used]) @ vectors[:, used].T
+    to_terms = unscaling(mean, length)
+    # Directions that change no fitted value are taken out, which leaves the shortest solution.
+    idle = to_terms[:, 1:] @ vectors[:, ~used]
+    basis = np.linalg.qr(idle)[0]
+    to_terms -= basis @ (basis.T @ to_terms)
+    z_y = np.append(m.n * m.mean[-1], m.centred[:-1, -1] / length * varies)
+    return Solution(to_terms @ inverse @ z_y, 1 + int(used.sum()), mean, length, inverse, to_terms)
 
 
 def prediction(beta: Sequence[float], terms: Sequence[str]) -> Column:
@@ -139,7 +171,6 @@ class ClusteredFit:
     terms: list[str]
     beta: np.ndarray
     cov: np.ndarray
-    bread: np.ndarray
     n: int
     n_groups: int
     rank: int
@@ -159,35 +190,35 @@ def fit_clustered_ols(design: DataFrame, terms: Sequence[str], target: str,
     terms = list(terms)
     k = len(terms)
     m = cross_moments(design, terms, target)
-    bread, beta = pinv_solve(m)
-    resid = F.col(target) - prediction(beta, terms)
+    solution = solve(m)
+    resid = F.col(target) - prediction(solution.beta, terms)
     scores = design.groupBy(group).agg(
-        *[F.sum(F.col(t) * resid).alias(f"s_{i}") for i, t in enumerate(terms)],
+        *[F.sum(z * resid).alias(f"s_{i}") for i, z in enumerate(solution.columns(terms))],
         F.sum(resid * resid).alias("_sse"),
     )
-    meat_aggs = []
-    for i in range(k):
-        for j in range(i, k):
-            meat_aggs.append(F.sum(F.col(f"s_{i}") * F.col(f"s_{j}")).alias(f"m_{i}_{j}"))
-    meat_aggs.append(F.count(F.lit(1)).alias("g"))
-    meat_aggs.append(F.sum("_sse").alias("sse"))
-    row = scores.agg(*meat_aggs).collect()[0]
-    g = int(row["g"])
-    n = m.n
-    if g < 2:
-        raise ValueError(f"clustered covariance needs at least 2 clusters, got {g}")
+    row = scores.agg(*outer_sums([f"s_{i}" for i in range(k)]), F.count(F.lit(1)).alias("g"), F.sum("_sse").alias("sse")).collect()[0]
+    meat = solution.inverse @ outer_matrix(row, k) @ solution.inverse
+    cov = cluster_scale(int(row["g"]), m.n, k) * solution.to_terms @ meat @ solution.to_terms.T
+    return ClusteredFit(terms, solution.beta, (cov + cov.T) / 2, m.n, int(row["g"]), solution.rank,
+                        max(float(row["sse"] or 0.0), 0.0), float(m.centred[-1, -1]), m.xtx)
+
+
+def outer_sums(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that sum the products of all pairs of columns; outer_matrix puts them together."""
+    return [F.sum(F.col(a) * F.col(columns[j])).alias(f"m_{i}_{j}") for i, a in enumerate(columns) for j in range(i, len(columns))]
+
+
+def outer_matrix(row, k: int) -> np.ndarray:
+    return np.array([[row[f"m_{min(i, j)}_{max(i, j)}"] or 0.0 for j in range(k)] for i in range(k)])
+
+
+def cluster_scale(groups: int, n: int, k: int) -> float:
+    """Small-sample factor of a covariance from `groups` clusters, n rows and k terms."""
+    if groups < 2:
+        raise ValueError(f"clustered covariance needs at least 2 clusters, got {groups}")
     if n <= k:
         raise ValueError(f"clustered covariance needs more rows than terms ({n} <= {k})")
-    meat = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            meat[i, j] = meat[j, i] = row[f"m_{i}_{j}"] or 0.0
-    scale = g / (g - 1) * (n - 1) / (n - k)
-    cov = scale * bread @ meat @ bread
-    cov = (cov + cov.T) / 2
-    sse = float(row["sse"] or 0.0)
-    sst = float(m.yty - m.sum_y ** 2 / n)
-    return ClusteredFit(terms, beta, cov, bread, n, g, design_rank(m.xtx), max(sse, 0.0), sst, m.xtx)
+    return groups / (groups - 1) * (n - 1) / (n - k)
 
 
 def coefficient_rows(fit: ClusteredFit) -> list[tuple]:

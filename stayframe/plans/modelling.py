@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.functions.scalars import log1p_transform
-from stayframe.operators import checks, diagnostics, linear, splits
+from stayframe.operators import checks, diagnostics, influence, linear, screening, splits
 from stayframe.operators import profile as profile_ops
 from stayframe.plans import build, features
 from stayframe.sources import csv_io, store
@@ -158,7 +160,7 @@ def cross_validate(target_rows: DataFrame, k: int = DEFAULT_FOLDS, study: Study
     """Grouped k-fold CV of plain OLS. Returns (per-fold rows, out-of-fold predictions).
 
     Per-fold moments come from one grouped aggregation; each training fit uses
-    the total minus its fold, so the data is read twice whatever k is.
+    those of all other folds, so the data is read twice whatever k is.
     """
     spark = target_rows.sparkSession
     rows = design_from_target(target_rows, study).persist()
@@ -166,16 +168,10 @@ def cross_validate(target_rows: DataFrame, k: int = DEFAULT_FOLDS, study: Study
     design = rows.join(folds, study.group).persist()
     per_fold = linear.grouped_cross_moments(design, study.terms, study.target, "fold")
     rows.unpersist()
-    total = None
-    for m in per_fold.values():
-        total = m if total is None else linear.Moments(
-            m.terms, total.xtx + m.xtx, total.xty + m.xty, total.yty + m.yty,
-            total.sum_y + m.sum_y, total.n + m.n)
     betas = []
     for f in sorted(per_fold):
-        train = total - per_fold[f]
-        _, beta = linear.pinv_solve(train)
-        betas.append((int(f), int(train.n), [float(b) for b in beta]))
+        train = reduce(add, (m for other, m in per_fold.items() if other != f))
+        betas.append((int(f), int(train.n), [float(b) for b in linear.solve(train).beta]))
     coef = spark.createDataFrame(betas, "fold int, n_train bigint, beta array<double>")
     pred = F.lit(0.0)
     for i, t in enumerate(study.terms):
@@ -269,6 +265,18 @@ def oof_los_predictions(spark: SparkSession, data_dir: str, k: int = DEFAULT_FOL
     return oof
 
 
+def organism_los_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each organism label found during a stay goes with its length, adjusted for age and sex."""
+    carriers = features.stay_event_matches(spark, data_dir).select(KEY, "org_name_l").distinct()
+    return screening.flag_screen(los_target(spark, data_dir), carriers, ["age", "sex"], TARGET, GROUP, KEY, "org_name_l")
+
+
+def los_patient_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the length-of-stay regression would be without each patient."""
+    design = design_from_target(los_target(spark, data_dir))
+    return influence.group_influence(design, DEFAULT_STUDY.terms, TARGET, GROUP)
+
+
 #: The stored reports of a study, with the column that names the rows of each, if it has several.
 STUDY_REPORTS = {
     "los_profile": "column_name", "los_fit_stats": None, "los_wald_test": None, "residual_normality": None,

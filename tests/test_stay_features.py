@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from stayframe.operators import diagnostics, linear
+from stayframe.operators import diagnostics
 from stayframe.operators.episodes import DEFAULT_FLAGS
 from stayframe.plans import build, features, reports
 
@@ -66,12 +66,3 @@ def test_normal_scores_and_tails():
     # With two numerator degrees of freedom, P(F > f) = (1 + 2 f / d) ** (-d / 2).
     for f, d in ((0.5, 7), (12.0, 400), (80.0, 3000)):
         assert diagnostics.f_survival(f, 2, d) == pytest.approx((1 + 2 * f / d) ** (-d / 2), rel=1e-8)
-
-
-def test_rank_ignores_a_repeated_column():
-    import numpy as np
-
-    for seed in range(50):
-        x = np.random.default_rng(seed).normal(size=(60, 3))
-        x = np.column_stack([x, x[:, 0]])
-        assert linear.design_rank(x.T @ x) == 3
