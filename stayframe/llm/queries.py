@@ -28,13 +28,12 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them, per document."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = sentencepiece_codec.encoded(read_table(spark, data_dir, "documents").select("doc_id", "text"), model_file)
-    decoded = sentencepiece_codec.decoded(encoded, model_file)
-    return decoded.select(
+    coded = sentencepiece_codec.round_trip(read_table(spark, data_dir, "documents").select("doc_id", "text"), model_file)
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        sha256_of(F.col("text")).alias("decoded_sha256"),
+        sha256_of(F.col("decoded")).alias("decoded_sha256"),
     )
 
 

@@ -21,10 +21,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from stayframe.llm.words import in_pieces
+
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
 #: Distinct words that a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -183,15 +185,23 @@ def _runs(texts: Iterator[str | None], chars: int = 1 << 22) -> Iterator[list[st
         yield run
 
 
-def _with_column(df: DataFrame, column: str, kind: T.DataType, values: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
-    kept = [c for c in df.columns if c != column]
-    schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(column, kind)])
+def _with_columns(df: DataFrame, source: str, columns: dict[str, T.DataType], values: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """df with new columns that values makes from source, a few rows at a time."""
+    kept = [c for c in df.columns if c not in columns]
+    schema = T.StructType([*(df.schema[c] for c in kept), *(T.StructField(c, kind) for c, kind in columns.items())])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), values(batch)], [*kept, column])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *values(batch.column(source))], schema.names)
+
+    def add_to_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return add(in_pieces(batches, lambda batch: batch.column(source)))
+
+    return df.mapInArrow(add_to_texts if isinstance(df.schema[source].dataType, T.StringType) else add, schema)
+
 
-    return df.mapInArrow(add, schema)
+def _as_lists(ids: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]), pa.int32()))
 
 
 def encoded(df: DataFrame, model_file: str, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
@@ -201,12 +211,10 @@ def encoded(df: DataFrame, model_file: str, text_column: str = "text", ids_colum
     model_file is read where Spark's tasks run.
     """
 
-    def ids(batch: pa.RecordBatch) -> pa.Array:
-        each = list(codec(model_file).encode(t.as_py() for t in batch.column(text_column)))
-        offsets = np.cumsum([0, *map(len, each)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *each]), pa.int32()))
+    def ids(texts: pa.Array) -> list[pa.Array]:
+        return [_as_lists(list(codec(model_file).encode(t.as_py() for t in texts)))]
 
-    return _with_column(df, ids_column, T.ArrayType(T.IntegerType()), ids)
+    return _with_columns(df, text_column, {ids_column: T.ArrayType(T.IntegerType())}, ids)
 
 
 def decoded(df: DataFrame, model_file: str, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
@@ -215,7 +223,17 @@ def decoded(df: DataFrame, model_file: str, ids_column: str = "ids", text_column
     A column that is called text_column already is replaced.
     """
 
-    def texts(batch: pa.RecordBatch) -> pa.Array:
-        return pa.array([codec(model_file).decode(np.asarray(ids.values) if ids.is_valid else np.zeros(0, np.int64)) for ids in batch.column(ids_column)], pa.string())
+    def texts(lists: pa.Array) -> list[pa.Array]:
+        return [pa.array([codec(model_file).decode(np.asarray(ids.values) if ids.is_valid else np.zeros(0, np.int64)) for ids in lists], pa.string())]
+
+    return _with_columns(df, ids_column, {text_column: T.StringType()}, texts)
+
+
+def round_trip(df: DataFrame, model_file: str, text_column: str = "text", ids_column: str = "ids", decoded_column: str = "decoded") -> DataFrame:
+    """What encoded() and then decoded() give, by one Python process per task instead of two."""
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids = list(codec(model_file).encode(t.as_py() for t in texts))
+        return [_as_lists(ids), pa.array(map(codec(model_file).decode, ids), pa.string())]
 
-    return _with_column(df, text_column, T.StringType(), texts)
+    return _with_columns(df, text_column, {ids_column: T.ArrayType(T.IntegerType()), decoded_column: T.StringType()}, both)

@@ -29,7 +29,8 @@ SAMPLE = 20_000
 #: The model weighs so many word parts: those with the most evidence (toxic texts x log-odds) among parts with log-odds of LEAST_LOG_ODDS or more.
 #: In four-fold tests on 3,980 texts, 1,000 parts and more found fewer toxic texts in German, Spanish and French.
 MOST_PARTS, LEAST_LOG_ODDS = 300, 1.0
-REMEMBERED_WORDS = 500_000
+#: Words that a Python worker remembers before it starts anew, and how long they may be: some 50 MB.
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 200_000, 40
 
 #: Letters that a character may stand for.
 DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c"}
@@ -104,9 +105,18 @@ def restore(word: str, trigrams: np.ndarray) -> str:
 
 
 def restored_words(text: str, trigrams: np.ndarray, known: dict[str, str]) -> set[str]:
-    """The distinct words of a text, lower-cased and without disguise. known remembers words."""
+    """The distinct words of a text, lower-cased and without disguise. known remembers words, up to a limit."""
     text = text.lower()
-    words = {known.get(w) or known.setdefault(w, _plain(w, trigrams)) for w in set(text.split())}
+    if len(known) > REMEMBERED_WORDS:
+        known.clear()
+    words = set()
+    for word in set(text.split()):
+        plain = known.get(word)
+        if plain is None:
+            plain = _plain(word, trigrams)
+            if len(word) <= LONGEST_REMEMBERED:
+                known[word] = plain
+        words.add(plain)
     runs = {m.group() for m in SPACED.finditer(text)}
     return words | {restore(part, trigrams) for run in runs for part in {run, *WIDE_GAP.split(run)} if len(part) > 1}
 
@@ -209,26 +219,36 @@ def toxicity(docs: DataFrame, model: Model, id_column: str = "doc_id", text_colu
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def texts_in(batch: pa.RecordBatch) -> pa.Array:
+        return batch.column("row").field(text_column) if keep_rows else batch.column("text")
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trigrams, weights, intercept = shared.value
         known: dict[str, str] = {}
-        telling: dict[str, set[str]] = {}
-        for batch in batches:
+        telling: dict[str, frozenset[str]] = {}
+        nothing: frozenset[str] = frozenset()
+        for batch in W.in_pieces(batches, texts_in):
             scores, counts = [], []
-            for text in batch.column("text"):
-                if len(known) > REMEMBERED_WORDS:
-                    known, telling = {}, {}
-                words = restored_words(text.as_py() or "", trigrams, known)
-                for word in words:
-                    if word not in telling:
-                        telling[word] = {part for part in word_parts(word) if part in weights}
-                found = [parts for word in words if (parts := telling[word])]
+            for text in texts_in(batch):
+                found = []
+                for word in restored_words(text.as_py() or "", trigrams, known):
+                    parts = telling.get(word)
+                    if parts is None:
+                        parts = frozenset(part for part in word_parts(word) if part in weights) or nothing
+                        if len(word) <= LONGEST_REMEMBERED:
+                            telling[word] = parts
+                    if parts:
+                        found.append(parts)
+                if len(telling) > REMEMBERED_WORDS:
+                    telling.clear()
                 evidence = math.fsum(weights[part] for part in set().union(*found))
                 scores.append(1 / (1 + math.exp(-max(intercept + evidence, -700))))
                 counts.append(len(found))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores, pa.float64()), pa.array(counts, pa.int64())], schema.names)
 
+    # A whole row has its text already, so that isn't sent to Python twice.
     rows = texts_of(docs, id_column, text_column, keep_rows)
+    rows = rows.drop("text") if keep_rows else rows
     kept = [c for c in rows.columns if c != "text"]
     schema = T.StructType([*(rows.schema[c] for c in kept), T.StructField("score", T.DoubleType()), T.StructField("n_telling_words", T.LongType())])
     return rows.mapInArrow(score, schema).withColumnRenamed("id", id_column)

@@ -7,11 +7,12 @@ bytes, taken for all words of a slice at once from prefix sums of a polynomial.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text handled at once, unless one text alone is longer.
 SLICE_BYTES = 1 << 21
@@ -72,6 +73,18 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
         at = to
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], texts_of: Callable[[pa.RecordBatch], pa.Array], most_rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces with at most most_rows rows and SLICE_BYTES of text, or one longer text, so that results stay small."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts_of(batch)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            before = int(ends[at - 1]) if at else 0
+            to = min(at + most_rows, max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right"))))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Words:
     """Maximal runs of bytes that is_word marks, never across two texts."""
     inside = np.zeros(len(data) + 1, bool)

@@ -221,3 +221,22 @@ def test_toxic_texts_are_found_in_each_language(spark, data_root):
     share = {(lang, toxic > 0): predicted for lang, toxic, predicted in found}
     for lang in ("de", "en", "es", "fr"):
         assert share[lang, True] > 0.6 and share[lang, False] < 0.15, share
+
+
+def test_round_trip_equals_both_steps(docs, model_file):
+    rows = docs([*ODD, (8, "naïve ▁ text\n" * 3)])
+    both = sentencepiece_codec.round_trip(rows, model_file).select("doc_id", "ids", "decoded").collect()
+    apart = sentencepiece_codec.decoded(sentencepiece_codec.encoded(rows, model_file), model_file).select("doc_id", "ids", "text").collect()
+    assert sorted(map(repr, map(tuple, both))) == sorted(map(repr, map(tuple, apart)))
+
+
+def test_toxicity_of_whole_rows(spark, docs):
+    # Made-up insults that only labelled toxic texts have.
+    texts = docs([(i, "you are an idiot" if i % 3 == 0 else "what a lovely day") for i in range(60)] + ODD)
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)], "doc_id long, toxic int")
+    model = toxicity.learn(texts, labels)
+    plain = toxicity.toxicity(texts, model).collect()
+    whole = toxicity.toxicity(texts, model, keep_rows=True).collect()
+    assert sorted(map(repr, ((r["doc_id"], r["score"]) for r in plain))) == sorted(map(repr, ((r["row"]["doc_id"], r["score"]) for r in whole)))
+    assert all((r["score"] > 0.5) == ("idiot" in (r["row"]["text"] or "")) for r in whole)
+    assert toxicity.toxicity(texts.where("false"), model).count() == 0
