@@ -13,6 +13,7 @@ import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -33,8 +34,7 @@ SPELLED_RUN = re.compile(r"\b(?:(?:" + "|".join(SPELLED) + r"|[0-9]{1,4})\b[ ,-]
 SPELLED_WORD = re.compile(rf"({'|'.join(SPELLED)})(?:[ ,-]{{1,2}}(?={'|'.join(SPELLED)}|[0-9]))?", re.IGNORECASE)
 AT, DOT = (rf"(?i: {{0,2}}[\[({{] {{0,2}}(?:{word}|{sign}) {{0,2}}[\])}}] {{0,2}}| {word} )" for word, sign in (("at", "@"), ("dot", r"\.")))
 LOCAL, LABEL = "[A-Za-z0-9._%+-]{1,64}", "[A-Za-z0-9-]{1,63}"
-SPELLED_ADDRESS = re.compile(rf"(?<![A-Za-z0-9._%+-]){LOCAL}(?:{DOT}{LOCAL}){{0,5}}(?:{AT}|@)(?P<domain>{LABEL}(?:(?:{DOT}|\.){LABEL})+)")
-#: "look at example.com" can't be told from an address, so it is taken for one.
+SPELLED_ADDRESS = re.compile(rf"(?<![A-Za-z0-9._%+-]){LOCAL}(?:{DOT}{LOCAL}){{0,5}}(?P<at>{AT}|@)(?P<domain>{LABEL}(?:(?:{DOT}|\.){LABEL})+)")
 #: With bare words for its marks, an address must end in a country's or one of these other top domains.
 TOP_DOMAINS = frozenset(
     "com org net edu gov mil int info biz name pro aero coop museum jobs mobi travel tel cat asia post arpa example test invalid "
@@ -48,8 +48,18 @@ TOP_DOMAINS = frozenset(
     "om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz "
     "ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw".split()
 )
-#: "at the dot in" names no host.
-NO_HOSTS = frozenset("the a an this that these those each every his her its my your our their".split())
+#: "at the dot in" names no host, and www only begins a web address.
+NO_HOSTS = frozenset("the a an this that these those each every his her its my your our their www".split())
+#: Words that stand before a bare "at" without being a name: "visit us at", "look at", "more at".
+NO_NAMES = frozenset(
+    "i me you he him she her it we us they them this that these those here there home now today tomorrow tonight soon online back up down in out on off over "
+    "is are was were be been am being look looks looked looking stay stays stayed live lives lived work works worked working meet meets met see saw seen "
+    "find finds found visit visits visited join joined arrive arrived start starts started available information info details more less only also and or but not "
+    "all any each everyone everything open opens closed held hosted based listed sold page site website shop store blog docs news".split()
+)
+#: In front of an address whose domain is written plainly, one of these says that it is one. A name with a digit or a mark, such as jane.doe, needs none.
+MAIL_CUE = re.compile(r"\b(?:e-?mails?|mails?|mailto|write|wrote|contact|reach|address|message|send|sent|reply|forward)\b", re.IGNORECASE)
+CUE_DISTANCE = 40
 MARK = re.compile(f"(?P<at>{AT})|(?P<dot>{DOT})")
 #: Part of every spelled address.
 MAY_HOLD_ADDRESS = re.compile(rf"(?:{AT}|@){LABEL}(?:{DOT}|\.)[A-Za-z0-9-]")
@@ -106,20 +116,28 @@ class Restored:
 
     def __init__(self, text: str):
         self.text = text
-        #: Source range of each character and whether it replaces what was there; None while nothing is replaced.
-        self.origins: list[tuple[int, int, bool]] | None = None
+        #: Where the source of each character begins and ends, and whether it replaces what was there; None while nothing is replaced.
+        self.origins: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
 
     def replace(self, parts: list[tuple[int, int, str]]) -> None:
         """Replace ordered, separate parts (start, end, new text) of this text."""
         if not parts:
             return
-        old = self.origins or [(i, i + 1, False) for i in range(len(self.text))]
-        pieces, origins, at = [], [], 0
+        pieces, at = [], 0
         for start, end, new in parts:
             pieces += [self.text[at:start], new]
-            origins += old[at:start] + [(old[start][0], old[end - 1][1], True)] * len(new)
             at = end
-        self.text, self.origins = "".join([*pieces, self.text[at:]]), origins + old[at:]
+        size = np.arange(len(self.text), dtype=np.int32)
+        begins, ends, replaced = self.origins or (size, size + 1, np.zeros(len(size), bool))
+        self.text = "".join([*pieces, self.text[at:]])
+        first, stop = np.array([part[:2] for part in parts]).T
+        lengths = [len(new) for _, _, new in parts]
+        edges = np.zeros(len(size) + 1, np.int8)
+        edges[first] += 1
+        edges[stop] -= 1
+        kept = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
+        place = np.repeat(np.searchsorted(kept, first), lengths)
+        self.origins = (np.insert(begins[kept], place, np.repeat(begins[first], lengths)), np.insert(ends[kept], place, np.repeat(ends[stop - 1], lengths)), np.insert(replaced[kept], place, True))
 
 
 def _look_alike(character: str) -> str:
@@ -129,9 +147,20 @@ def _look_alike(character: str) -> str:
 
 
 def _end_of_address(address: re.Match[str]) -> int:
-    """Where a spelled address ends, or -1 if it is none. Capitals after a full stop, as in "at home.In", begin a sentence."""
+    """Where a spelled address ends, or -1 if it is none, such as "visit us at example.com".
+
+    Capitals after a full stop, as in "at home.In", begin a sentence.
+    """
     if re.search(r"[\[({]", address.group()):
         return address.end()
+    name = address.string[address.start() : address.start("at")]
+    if "@" not in address["at"]:
+        words = re.findall(r"[^\W_]+", name.lower())
+        if not words or words[-1] in NO_NAMES:
+            return -1
+        cued = MAIL_CUE.search(address.string, max(0, address.start() - CUE_DISTANCE), address.start())
+        if not (cued or re.search(rf"[0-9._+-]|{DOT}", name.strip(".-")) or re.search(DOT, address["domain"])):
+            return -1
     if re.match(LABEL, address["domain"]).group().lower() in NO_HOSTS:
         return -1
     ends = [m.end() for m in NEXT_LABEL.finditer(address["domain"]) if m[1].lower() in TOP_DOMAINS and not m[1].istitle()]
@@ -149,14 +178,10 @@ def disguised_spans(text: str) -> list[Span]:
     runs = list(SPELLED_RUN.finditer(restored.text))
     if runs:
         restored.replace([(run.start() + m.start(), run.start() + m.end(), SPELLED[m[1].lower()]) for run in runs for m in SPELLED_WORD.finditer(run.group())])
-    if not restored.origins:
+    if restored.origins is None:
         return []
-    found = []
-    for kind, start, end in plain_spans(restored.text):
-        origins = restored.origins[start:end]
-        if any(replaced for _, _, replaced in origins):
-            found.append(Span(kind, origins[0][0], origins[-1][1]))
-    return found
+    begins, ends, replaced = restored.origins
+    return [Span(kind, int(begins[start]), int(ends[end - 1])) for kind, start, end in plain_spans(restored.text) if replaced[start:end].any()]
 
 
 def personal_spans(text: str) -> list[tuple[Span, bool]]:

@@ -104,6 +104,8 @@ def test_personal_data_plain_and_disguised(docs):
         "ask max at firma dot ch or eva At firma Dot pl": ["max at firma dot ch", "eva At firma Dot pl"],
         "write jane at example.com": ["jane at example.com"],
         "john dot smith at example dot com": ["john dot smith at example dot com"],
+        "we met jane.doe at example.com": ["jane.doe at example.com"],
+        "my e-mail address is jane at mail.example.com, thanks": ["jane at mail.example.com"],
     }
     rows = {r["doc_id"]: r for r in personal_data.with_personal_spans(docs(list(enumerate(cases)))).collect()}
     for i, (text, wanted) in enumerate(cases.items()):
@@ -111,6 +113,32 @@ def test_personal_data_plain_and_disguised(docs):
     assert personal_data.masked("to a@b.example now") == "to [EMAIL] now"
 
 
+WEB_ADDRESSES = [
+    "Visit us at example.com today", "Join us at www.example.org for more", "Look at example.com", "There is more at example.net.", "Write to us at example.com",
+    "See the docs at docs.example.org/start", "He works at example.com now", "Everything is at https://example.com/a", "Our shop at example.com opens", "Contact us at example dot com",
+    "It was sold at auction.In May it came back", "They met at noon. Com officers left", "Prices start at 5.99 in the shop", "the concert at arena.berlin", "We arrived at home.it was late",
+]
+
+
+def test_web_addresses_stay():
+    assert [personal_data.masked(text) for text in WEB_ADDRESSES] == WEB_ADDRESSES
+
+
+def test_restored_characters_know_their_source():
+    rng = random.Random(11)
+    for _ in range(200):
+        text, plain = personal_data.Restored(""), "".join(rng.choice("abcdef") for _ in range(30))
+        text.text, expected = plain, [(c, i, i + 1, False) for i, c in enumerate(plain)]
+        for _ in range(3):
+            edges = sorted(rng.sample(range(len(expected) + 1), 6)) if len(expected) > 6 else []
+            parts = [(a, b, rng.choice(["", "x", "yz"])) for a, b in zip(edges[::2], edges[1::2])]
+            text.replace(parts)
+            for a, b, new in reversed(parts):
+                expected[a:b] = [(c, expected[a][1], expected[b - 1][2], True) for c in new]
+        got = list(zip(text.text, *(x.tolist() for x in text.origins))) if text.origins else expected
+        assert got == expected
+
+
 def test_quality_ledger_equals_plain_python(docs):
     texts = sentences(3, 40, "a b c".split()) + ["x y z\nx y z\n\nx y z", "## ** a", "one two three four five six seven eight " * 3]
     rows = list(enumerate(texts, 10)) + ODD[:4]
