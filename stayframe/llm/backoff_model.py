@@ -29,7 +29,7 @@ from stayframe.llm.scratch import stored
 #: Occurrences that make an n-gram of two or three words a state.
 LEAST_COUNT = 2
 #: Least share of all tokens for n-grams of one, two and three words to be held in memory; there are at most 1 / share of them.
-LEAST_SHARES = (5e-7, 1e-5, 1e-5)
+LEAST_SHARES = (5e-7, 1e-6, 1e-6)
 DISCOUNT = 0.5
 END = np.uint64(0x5851F42D4C957F2D)
 #: Tokens whose n-grams are sorted at once, and tokens per range of hashes.
@@ -311,8 +311,8 @@ def log_probabilities(docs: DataFrame, model: Model, id_column: str = "doc_id",
     whole text under the single-word distribution and under the automaton.
     """
     levels = docs.sparkSession.sparkContext.broadcast(model.levels)
-    # place names a row from here on; the table is stored, so it stays the same if tasks run again.
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("place"), F.col(id_column).alias("id"), F.col(text_column).alias("text")), "placed-texts")
+    # place names a row from here on, also if tasks run again. Equal rows share it, so sums per place are divided by their number.
+    rows = docs.select(F.xxhash64(id_column, text_column).alias("place"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = T.StructType([T.StructField("place", T.LongType()), rows.schema["id"], T.StructField("n_tokens", T.LongType()), T.StructField("n_rare", T.LongType()), T.StructField("base", T.DoubleType()), T.StructField("score", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))])
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -336,12 +336,14 @@ def log_probabilities(docs: DataFrame, model: Model, id_column: str = "doc_id",
     smoothed = _smoothed(F.coalesce("n", F.lit(0)), model.n_tokens, model.n_words)
     asked = scored.select("place", F.explode("rare").alias("gram"))
     found = asked.join(model.words, "gram", "left").groupBy("place").agg(F.sum(smoothed).alias("below"), F.count("n").alias("n_found"))
-    below, n_found = F.coalesce("below", F.lit(0.0)), F.coalesce("n_found", F.lit(0))
+    copies = scored.groupBy("place").agg(F.count("*").alias("copies")).where("copies > 1")
+    once = F.coalesce("copies", F.lit(1))
+    below, n_found = F.coalesce("below", F.lit(0.0)) / once, (F.coalesce("n_found", F.lit(0)) / once).cast("long")
     more = _weights_of_rarer_grams(rows, model, levels)
-    return scored.drop("rare").join(found, "place", "left").join(more, "place", "left").select(
+    return scored.drop("rare").join(found, "place", "left").join(more, "place", "left").join(copies, "place", "left").select(
         F.col("id").alias(id_column),
         "n_tokens",
         (F.col("n_tokens") - F.col("n_rare") + n_found).alias("n_known"),
         (F.col("base") + below).alias("base_score"),
-        (F.col("score") + below + F.coalesce("more", F.lit(0.0))).alias("score"),
+        (F.col("score") + below + F.coalesce("more", F.lit(0.0)) / once).alias("score"),
     )

@@ -207,9 +207,10 @@ def test_backoff_scores_equal_plain_python(docs):
         return rest * probability(context[1:], word)
 
     asked = dict(enumerate([*texts[:5], "seldom seen words", "w1 seldom seen w2 w2", "new seldom", ""]))
+    again = [(5, asked[5]), (6, asked[6]), (6, asked[6])]
     for share in (1e-9, 0.05, 2.0):
         model = backoff_model.learn(docs(list(enumerate(texts))), least_shares=(share,) * 3)
-        for row in backoff_model.log_probabilities(docs(list(asked.items())), model).collect():
+        for row in backoff_model.log_probabilities(docs(list(asked.items()) + again), model).collect():
             text = [*asked[row["doc_id"]].split(), None]
             assert row["score"] == pytest.approx(sum(math.log10(probability(tuple(text[max(0, i - 2) : i]), w)) for i, w in enumerate(text)))
 
