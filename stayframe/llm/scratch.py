@@ -12,12 +12,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later jobs read the files instead of computing the rows again, also after executors
     are lost. The files stay until the owner of the folder clears it.
-
-    Spark deletes the shuffle files of a plan once the driver's JVM has collected the plan as
-    garbage. A driver with a large heap may put that off for half an hour, while disks fill
-    up, so a collection is asked for here.
     """
     path = f"{work_root(df.sparkSession, name)}/table"
     df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
