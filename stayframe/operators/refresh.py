@@ -1,9 +1,7 @@
-"""Incremental refresh of the stay feature table with newly stored culture lines.
+"""Add newly stored culture lines to the feature rows of the stays they fall in.
 
-A stay id's event count is a sum over (base row, event) pairs and its flags are
-maxima, so new lines only add to the stays they fall in: the refresh computes
-the per-stay contribution of the new lines alone and rewrites only the rows of
-stay ids it touches. Rows of every other stay are carried over unchanged.
+A stay id's event count is a sum over (base row, event) pairs and its flags are maxima, so
+new lines only add to the stays they fall in.
 """
 
 from __future__ import annotations
@@ -13,40 +11,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.operators.episodes import DEFAULT_FLAGS, stay_event_stats
+from stayframe.operators.episodes import DEFAULT_FLAGS
 
 
-def merge_stay_stats(current: DataFrame, delta: DataFrame,
-                     flags: Mapping[str, Sequence[str]] = DEFAULT_FLAGS) -> DataFrame:
-    """Per-stay stats (hadm_id, n_micro_events, flags...) plus a delta of the same shape."""
-    both = current.select("hadm_id", "n_micro_events", *flags).unionByName(
-        delta.select("hadm_id", "n_micro_events", *flags))
-    return both.groupBy("hadm_id").agg(
-        F.sum("n_micro_events").cast("long").alias("n_micro_events"),
-        *[F.max(f).cast("int").alias(f) for f in flags],
-    )
-
-
-def upsert_features(existing: DataFrame, stays: DataFrame, patients: DataFrame,
-                    new_events: DataFrame,
+def with_new_events(existing: DataFrame, delta: DataFrame,
                     flags: Mapping[str, Sequence[str]] = DEFAULT_FLAGS) -> DataFrame:
-    """The feature table after adding `new_events` (staged) to `existing`.
+    """Feature rows after more events, whose per-stay stats (as of stay_event_stats) are delta.
 
-    Rows whose stay id gains no pair are returned exactly as they were; rows of
-    touched stay ids get the old count plus the new pairs and the OR of flags.
+    Rows whose stay id gains no pair are returned exactly as they were; rows of touched stay
+    ids get the old count plus the new pairs and the OR of flags.
     """
-    delta = stay_event_stats(stays, patients, new_events, flags)
     d = delta.select("hadm_id", F.col("n_micro_events").alias("_dn"),
                      *[F.col(f).alias(f"_d_{f}") for f in flags])
     joined = existing.join(d, "hadm_id", "left")
-    touched = F.col("_dn").isNotNull()
-    cols = []
-    for c in existing.columns:
-        if c == "n_micro_events":
-            cols.append(F.when(touched, F.col(c) + F.col("_dn")).otherwise(F.col(c)).cast("long").alias(c))
-        elif c in flags:
-            cols.append(F.when(touched, F.greatest(F.col(c), F.col(f"_d_{c}"))).otherwise(F.col(c))
-                        .cast("int").alias(c))
-        else:
-            cols.append(F.col(c))
-    return joined.select(*cols)
+    new = {f: F.greatest(F.col(f), F.col(f"_d_{f}")).cast("int").alias(f) for f in flags}
+    new["n_micro_events"] = (F.col("n_micro_events") + F.coalesce("_dn", F.lit(0))).cast("long").alias("n_micro_events")
+    return joined.select(*[new.get(c, F.col(c)) for c in existing.columns])

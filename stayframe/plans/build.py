@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.operators import episodes, profile, refresh, staging
-from stayframe.sources import csv_io, ingest, store
+from stayframe.sources import csv_io, ingest, snapshots, store
 from stayframe.sources.tables import RAW_TABLES, read_raw, read_table
 
 STAGED_TABLES = {
@@ -233,14 +233,21 @@ def raw_ingest_append(spark: SparkSession, data_dir: str, stop_after: int | None
 REFRESH_CUTOFF = "2155-01-01 00:00:00"
 
 
-def refresh_features(spark: SparkSession, store_root: str, stays: DataFrame, patients: DataFrame,
+def load_features(feats: DataFrame, root: str) -> None:
+    """Begin a feature table that refresh_features keeps current, unless it was begun before."""
+    snapshots.merge(feats, root, FEATURE_TABLE, snapshots.hashed_parts("hadm_id"), "stays")
+
+
+def refresh_features(spark: SparkSession, root: str, stays: DataFrame, patients: DataFrame,
                      new_lines: DataFrame) -> DataFrame:
-    """Merge newly stored raw culture lines into the stored feature table and
-    store the result as its new version."""
-    existing = store.read_table(spark, store_root, FEATURE_TABLE)
-    updated = refresh.upsert_features(existing, stays, patients, staging.stage_micro_events(new_lines))
-    store.write_table(updated, store_root, FEATURE_TABLE)
-    return store.read_table(spark, store_root, FEATURE_TABLE)
+    """Merge newly stored raw culture lines into the stored feature table and return it.
+
+    Only parts with stays that the lines fall in are rewritten. The same lines merged again
+    change nothing.
+    """
+    delta = episodes.stay_event_stats(stays, patients, staging.stage_micro_events(new_lines))
+    snapshots.merge(delta, root, FEATURE_TABLE, snapshots.hashed_parts("hadm_id"), f"lines {snapshots.fingerprint(new_lines)}", combine=refresh.with_new_events)
+    return snapshots.read(spark, root, FEATURE_TABLE)
 
 
 def feature_refresh_upsert(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
@@ -252,6 +259,5 @@ def feature_refresh_upsert(spark: SparkSession, data_dir: str, cutoff: str = REF
     patients = staging.stage_patients(read_raw(spark, data_dir, "patients"))
     before = lines.filter(F.col("storetime") < F.lit(cutoff))
     after = lines.filter(F.col("storetime") >= F.lit(cutoff))
-    store.write_table(
-        episodes.episode_features(stays, patients, staging.stage_micro_events(before)), root, FEATURE_TABLE)
+    load_features(episodes.episode_features(stays, patients, staging.stage_micro_events(before)), root)
     return refresh_features(spark, root, stays, patients, after)

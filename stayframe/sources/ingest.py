@@ -1,16 +1,14 @@
 """Append arrival batches to a table, resumable after a stop.
 
-Rows arrive in batches keyed by the calendar date of their store time. Batches
-are appended in ascending date order; consecutive batches may share one Spark
-job and one data folder (one commit, so each batch still lands whole or not at
-all) to keep jobs and files few, and a commit is recorded in
-the table's commit log only after its data folder is fully written. A restart
-reads the log and continues with the first batch not yet committed. Data of a
-job that stopped before its commit record is never read (and never deleted).
+Rows arrive in batches keyed by the calendar date of their store time. One Spark job writes
+many dates, each to a folder of its own. Then the dates are committed one by one, in
+ascending order, by an empty file each: as creating one is a single step, a date is wholly
+there or absent, wherever a run stops. A restart continues with the first date not yet
+committed. What was written but not committed is never read (and never deleted).
 
 Layout under the target folder:
-  data/<attempt>/          Parquet of the batches of one commit
-  _commits/<first date>/              one-row record: attempt folder and dates
+  data/<attempt>/batch=d<date in hex>/   Parquet of one date
+  _commits/<date in hex>@<attempt>       record of one committed date
 """
 
 from __future__ import annotations
@@ -20,74 +18,60 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from stayframe.sources.store import exists, list_children
+from stayframe.sources.store import list_children, write_text_file
 
 
 def batch_key(storetime: str = "storetime"):
-    """Calendar date (first ten characters) of the store time."""
-    return F.substring(F.col(storetime), 1, 10)
+    """Calendar date (first ten characters) of the store time; rows without one are a batch as well."""
+    return F.coalesce(F.substring(F.col(storetime), 1, 10), F.lit(""))
 
 
-def _date_range(storetime: str, first: str, last: str):
-    """A prunable range filter covering the store times of dates first..last."""
-    cond = F.col(storetime) >= F.lit(first)
+def _within(storetime: str, first: str, last: str):
+    """A filter that Parquet statistics can prune, true for all store times of the dates first..last."""
+    reached = F.col(storetime) >= first if first else F.lit(True)
     try:
-        after = (datetime.date.fromisoformat(last) + datetime.timedelta(days=1)).isoformat()
+        return reached & (F.col(storetime) < (datetime.date.fromisoformat(last) + datetime.timedelta(days=1)).isoformat())
     except ValueError:
-        return cond
-    return cond & (F.col(storetime) < F.lit(after))
+        return reached
 
 
 def committed_batches(spark: SparkSession, target: str) -> dict[str, str]:
-    """{batch date: data folder} of every committed batch.
-
-    Each attempt to commit has a record folder of its own; one that was stopped half-way
-    has no _SUCCESS marker and doesn't count.
-    """
-    log = f"{target.rstrip('/')}/_commits"
+    """{batch date: data folder} of every committed batch."""
     out = {}
-    for entry in list_children(spark, log):
-        if exists(spark, f"{log}/{entry}/_SUCCESS"):
-            for r in spark.read.json(f"{log}/{entry}").collect():
-                out[r["batch"]] = r["folder"]
+    for name in list_children(spark, f"{target.rstrip('/')}/_commits"):
+        date, _, attempt = name.partition("@")
+        if attempt:
+            out.setdefault(bytes.fromhex(date).decode(), f"{target.rstrip('/')}/data/{attempt}/batch=d{date}")
     return out
 
 
-def append_batches(spark: SparkSession, source: DataFrame, target: str,
-                   storetime: str = "storetime", batches_per_commit: int = 366,
-                   max_commits: int | None = None) -> int:
-    """Append every batch of `source` not yet in `target`; returns commits made.
+def append_batches(spark: SparkSession, source: DataFrame, target: str, storetime: str = "storetime",
+                   dates_per_job: int = 366, max_commits: int | None = None) -> int:
+    """Append every batch of `source` not yet in `target`; returns the batches committed.
 
-    The batch dates are a short list (one per calendar day); each commit
-    reads its dates with a range filter on the store time, which Parquet
-    statistics prune when the source is stored in arrival order.
+    The batch dates are a short list (one per calendar day). A job reads its dates_per_job
+    dates with a range filter on the store time, which Parquet statistics prune when the
+    source is stored in arrival order; a busy day is written by several tasks.
     """
     target = target.rstrip("/")
     done = committed_batches(spark, target)
-    dates = [r[0] for r in source.select(batch_key(storetime).alias("_b")).distinct()
-             .orderBy("_b").collect()]
-    pending = [d for d in dates if d not in done]
-    commits = 0
-    for i in range(0, len(pending), batches_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        chunk = pending[i:i + batches_per_commit]
-        attempt = f"{target}/data/{uuid.uuid4().hex}"
-        rows = source.filter(_date_range(storetime, chunk[0], chunk[-1]))
-        rows = rows.filter(batch_key(storetime).isin(*chunk))
-        rows.write.mode("errorifexists").parquet(attempt)
-        record = spark.createDataFrame([(d, attempt) for d in chunk],
-                                       "batch string, folder string")
-        record.coalesce(1).write.mode("errorifexists").json(f"{target}/_commits/{chunk[0]}-{uuid.uuid4().hex}")
-        commits += 1
-    return commits
+    dates = [r[0] for r in source.select(batch_key(storetime).alias("_b")).distinct().orderBy("_b").collect()]
+    pending = [d for d in dates if d not in done][:max_commits]
+    for i in range(0, len(pending), dates_per_job):
+        chosen = pending[i:i + dates_per_job]
+        attempt = uuid.uuid4().hex
+        rows = source.where(_within(storetime, chosen[0], chosen[-1]) & batch_key(storetime).isin(chosen))
+        batch = F.concat(F.lit("d"), F.lower(F.hex(F.encode(batch_key(storetime), "UTF-8"))))
+        rows.withColumn("batch", batch).repartitionByRange("batch", storetime).write.partitionBy("batch").parquet(f"{target}/data/{attempt}")
+        for date in chosen:
+            write_text_file(spark, f"{target}/_commits/{date.encode().hex()}@{attempt}", "")
+    return len(pending)
 
 
 def read_appended(spark: SparkSession, target: str, columns) -> DataFrame:
-    """The target table: rows of every committed batch."""
-    folders = sorted(set(committed_batches(spark, target).values()))
-    if not folders:
-        from pyspark.sql.types import StringType, StructField, StructType
-        return spark.createDataFrame([], StructType([StructField(c, StringType()) for c in columns]))
-    return spark.read.parquet(*folders).select(*columns)
+    """The target table: rows of every committed batch, all as text."""
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    folders = list(committed_batches(spark, target).values())
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

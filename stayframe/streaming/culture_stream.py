@@ -8,23 +8,23 @@ and label).
 * Staging writes the staged lines and the quarantined (dropped) lines through
   two file sinks; Spark's sink log and the checkpoint make both exactly-once
   across stops and restarts.
-* Running tables (daily organism counts, stay features) are kept as versioned
-  tables named by micro-batch id. Each batch folds its own lines into the
-  previous version; a batch replayed after a failure finds its version already
-  committed and does nothing, so restarts neither lose nor double-count lines.
+* Running tables (daily organism counts, stay features) are snapshot tables. Each batch is
+  merged into the parts its lines touch, and the snapshot notes its number; a batch replayed
+  after a failure finds itself merged or merges anew, so restarts neither lose nor
+  double-count lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayframe.operators import episodes, staging
-from stayframe.operators.refresh import merge_stay_stats
-from stayframe.sources import store
+from stayframe.operators.refresh import with_new_events
+from stayframe.sources import snapshots, store
 
 RAW_COLUMNS = ("microevent_id", "subject_id", "hadm_id", "chartdate", "charttime",
                "spec_type_desc", "org_name", "comments", "storetime")
@@ -53,86 +53,53 @@ def start_staging(lines: DataFrame, staged_path: str, quarantine_path: str, chec
     return [q1, q2]
 
 
-def _batch_version(batch_id: int) -> str:
-    return f"v=b{batch_id:012d}"
-
-
-def _fold_batch(spark: SparkSession, root: str, table: str, batch_id: int, compute) -> None:
-    """Write version `batch_id` of a running table from the previous version, once."""
-    base = f"{root.rstrip('/')}/{table}"
-    target = _batch_version(batch_id)
-    versions = store.committed_versions(spark, root, table)
-    if target in versions:
-        return
-    earlier = [v for v in versions if v < target]
-    previous = spark.read.parquet(f"{base}/{earlier[-1]}") if earlier else None
-    compute(previous).write.mode("errorifexists").parquet(f"{base}/{target}")
-
-
 def daily_counts_batch(lines: DataFrame) -> DataFrame:
     staged = staging.stage_micro_events(lines)
     return staged.groupBy("event_day", "org_name_l").agg(F.count(F.lit(1)).alias("n"))
 
 
+#: Days that one part of the daily counts covers. New lines mostly fall into the newest part.
+PART_DAYS = 64
+
+
 def start_daily_counts(lines: DataFrame, root: str, checkpoint: str, table: str = "daily_organism_counts",
                        available_now: bool = True) -> StreamingQuery:
     """Keep (event_day, org_name_l, n) current; late lines add to their own day."""
-    spark = lines.sparkSession
+    part = F.coalesce(F.floor(F.col("event_day") / PART_DAYS), F.lit(-1))
+
+    def add(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        both = new if old is None else old.unionByName(new)
+        return both.groupBy("event_day", "org_name_l").agg(F.sum("n").cast("long").alias("n"))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        counts = daily_counts_batch(batch)
+        snapshots.merge(daily_counts_batch(batch), root, table, part, "stream", batch_id, add)
 
-        def compute(previous):
-            if previous is None:
-                return counts
-            return previous.unionByName(counts).groupBy("event_day", "org_name_l").agg(
-                F.sum("n").cast("long").alias("n"))
+    return _start(lines, "daily_organism_counts", checkpoint, available_now).foreachBatch(fold).start()
 
-        _fold_batch(spark, root, table, batch_id, compute)
 
-    return _start(lines, "daily_organism_counts", checkpoint, available_now).foreachBatch(fold).start()
+def _fixed(df: DataFrame, root: str, table: str) -> DataFrame:
+    """df as it was when the stream first started: stored then, read back by all batches and restarts."""
+    if not store.committed_versions(df.sparkSession, root, table):
+        store.write_table(df, root, table)
+    return store.read_table(df.sparkSession, root, table)
 
 
 def start_episode_features(lines: DataFrame, stays: DataFrame, patients: DataFrame, root: str,
                            checkpoint: str, flags: Mapping[str, Sequence[str]] = episodes.DEFAULT_FLAGS,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, table: str = "features") -> StreamingQuery:
     """Keep the stay feature table current as lines arrive.
 
-    Stays and patients are fixed (staged) tables. Each batch's lines add their
-    pairs to the per-stay stats table (touched stay ids only change); the
-    feature table version of the batch is the base rows joined to those stats.
+    Stays and patients are staged tables that stay as they are when the stream first starts.
+    The table begins with a row per base row without events; each batch rewrites only the
+    parts with stays that its lines fall in.
     """
-    spark = lines.sparkSession
-    base = episodes.stays_with_demographics(stays, patients)
+    stays, patients = _fixed(stays, root, "stays"), _fixed(patients, root, "patients")
+    part = snapshots.hashed_parts("hadm_id")
+    none = staging.stage_micro_events(lines.sparkSession.createDataFrame([], lines.schema))
+    snapshots.merge(episodes.episode_features(stays, patients, none, flags), root, table, part, "stays")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         delta = episodes.stay_event_stats(stays, patients, staging.stage_micro_events(batch), flags)
-
-        def compute_stats(previous):
-            return delta if previous is None else merge_stay_stats(previous, delta, flags)
-
-        _fold_batch(spark, root, "stay_stats", batch_id, compute_stats)
-        stats = spark.read.parquet(f"{root.rstrip('/')}/stay_stats/{_batch_version(batch_id)}")
-
-        def compute_features(_previous):
-            return features_from_stats(base, stats, flags)
-
-        _fold_batch(spark, root, "features", batch_id, compute_features)
+        snapshots.merge(delta, root, table, part, "stream", batch_id, lambda old, new: with_new_events(old, new, flags))
 
     return _start(lines, "stream_episode_features", checkpoint, available_now).foreachBatch(fold).start()
-
-
-def features_from_stats(base: DataFrame, stats: DataFrame,
-                        flags: Mapping[str, Sequence[str]] = episodes.DEFAULT_FLAGS) -> DataFrame:
-    out = base.join(stats, "hadm_id", "left")
-    return out.select(
-        "hadm_id", "subject_id", "race", "sex", "age",
-        F.coalesce(F.col("n_micro_events"), F.lit(0)).cast("long").alias("n_micro_events"),
-        *[F.coalesce(F.col(f), F.lit(0)).cast("int").alias(f) for f in flags],
-        "length_of_stay_days",
-    )
-
-
-def latest(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    versions = store.committed_versions(spark, root, table)
-    return spark.read.parquet(f"{root.rstrip('/')}/{table}/{versions[-1]}") if versions else None
