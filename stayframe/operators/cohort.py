@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,43 +79,36 @@ def require_numeric_features(df: DataFrame, features=NUMERIC_FEATURES) -> None:
         raise checks.CheckFailed("missing_feature: a labelled patient has a NULL model feature")
 
 
+def _finding(check: str, table: str, patient=None, detail=None) -> list:
+    """The columns of one finding: check, table_name, patient_id, detail."""
+    return [F.lit(check).alias("check"), F.lit(table).alias("table_name"),
+            (F.lit(None) if patient is None else F.col(patient)).cast("long").alias("patient_id"),
+            (F.lit(None) if detail is None else detail).cast("string").alias("detail")]
+
+
 def cohort_violations(cohort: DataFrame, outcomes: DataFrame, notes: DataFrame) -> DataFrame:
-    """Every finding of the cohort checks as a row (check, table_name, patient_id, detail)."""
-    spark = cohort.sparkSession
-    schema = "check string, table_name string, patient_id bigint, detail string"
+    """Every finding of the cohort checks as a row (check, table_name, patient_id, detail).
+
+    If an input lacks a column, only the checks that need this column are left out.
+    """
     inputs = {"cohort": cohort, "outcomes": outcomes, "notes": notes}
-    static = []
-    missing = {}
-    for name, df in inputs.items():
-        miss = checks.missing_columns(df, REQUIRED[name])
-        missing[name] = miss
-        if miss:
-            static.append(("missing_columns", name, None, ",".join(miss)))
-    parts = [spark.createDataFrame(static, schema)]
-    for name, df in inputs.items():
-        if KEY in df.columns:
-            parts.append(checks.duplicate_keys(df, KEY).select(
-                F.lit("duplicate_id").alias("check"), F.lit(name).alias("table_name"),
-                F.col(KEY).cast("long").alias("patient_id"), F.lit(None).cast("string").alias("detail")))
-    if not any(missing.values()):
-        joined = _join(cohort, outcomes, notes)
-        marker = joined.agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == 0).select(
-            F.lit("empty_join").alias("check"), F.lit("joined").alias("table_name"),
-            F.lit(None).cast("long").alias("patient_id"), F.lit(None).cast("string").alias("detail"))
-        parts.append(marker)
-        parts.append(joined.filter(F.col(TEXT).isNull()).select(
-            F.lit("missing_note").alias("check"), F.lit("joined").alias("table_name"),
-            F.col(KEY).cast("long").alias("patient_id"), F.lit(None).cast("string").alias("detail")))
-        parts.append(joined.filter(F.col(LABEL).isNull()).select(
-            F.lit("missing_outcome").alias("check"), F.lit("joined").alias("table_name"),
-            F.col(KEY).cast("long").alias("patient_id"), F.lit(None).cast("string").alias("detail")))
-        names = F.array_compact(F.array(*[
-            F.when(F.col(f).isNull(), F.lit(f)) for f in sorted(NUMERIC_FEATURES)
-        ]))
-        parts.append(joined.select(KEY, names.alias("_miss")).filter(F.size("_miss") > 0).select(
-            F.lit("missing_feature").alias("check"), F.lit("joined").alias("table_name"),
-            F.col(KEY).cast("long").alias("patient_id"), F.array_join("_miss", ",").alias("detail")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    missing = {name: checks.missing_columns(df, REQUIRED[name]) for name, df in inputs.items()}
+    static = [("missing_columns", name, None, ",".join(columns)) for name, columns in missing.items() if columns]
+    parts = [cohort.sparkSession.createDataFrame(static, "check string, table_name string, patient_id bigint, detail string")]
+    parts += [checks.duplicate_keys(df, KEY).select(_finding("duplicate_id", name, KEY))
+              for name, df in inputs.items() if KEY not in missing[name]]
+    if KEY not in missing["cohort"] + missing["outcomes"]:
+        has_notes = KEY not in missing["notes"]
+        # Absent columns are NULL in the join, and no check below looks at them.
+        whole = {name: df.withColumns({c: F.lit(None) for c in missing[name] if c != KEY}) for name, df in inputs.items()}
+        joined = _join(whole["cohort"], whole["outcomes"], whole["notes"] if has_notes else whole["outcomes"].select(KEY, F.lit("").alias(TEXT)).limit(0))
+        parts.append(joined.agg(F.count(F.lit(1)).alias("n")).where("n = 0").select(_finding("empty_join", "joined")))
+        if has_notes and TEXT not in missing["notes"]:
+            parts.append(joined.where(F.col(TEXT).isNull()).select(_finding("missing_note", "joined", KEY)))
+        if LABEL not in missing["outcomes"]:
+            parts.append(joined.where(F.col(LABEL).isNull()).select(_finding("missing_outcome", "joined", KEY)))
+        absent = [F.when(F.col(f).isNull(), F.lit(f)) for f in sorted(NUMERIC_FEATURES) if f not in missing["cohort"]]
+        if absent:
+            names = joined.select(KEY, F.array_compact(F.array(*absent)).alias("names")).where(F.size("names") > 0)
+            parts.append(names.select(_finding("missing_feature", "joined", KEY, F.array_join("names", ","))))
+    return reduce(DataFrame.unionByName, parts)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.operators.ordering import quantile_bucket, running_sums
-
 TAIL_PROBS = (0.5, 0.9, 0.95, 0.99, 0.999)
 
 
@@ -66,69 +65,69 @@ def top_labels(df: DataFrame, column: str, k: int) -> DataFrame:
     return top_rows(counts, "n", k, [column])
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
-                    n_buckets: int = 128) -> tuple[int, dict]:
-    """Quantiles by linear interpolation between order statistics, computed exactly.
+#: Bins that an interval is cut into, and rows of open intervals that are few enough to be looked at one by one.
+BINS, FEW_ROWS = 1024, 20_000
+LARGEST = sys.float_info.max
+
 
-    Values are counted per distinct value, given running counts in global
-    order (bucketed, so no task sorts everything), and only the order
-    statistics needed (two per probability) are brought to the Spark driver.
-    Returns (count, {p: value}).
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, dict[float, float | None]]:
+    """{column: {p: quantile}} by linear interpolation between order statistics, computed exactly.
+
+    NULL and NaN don't count. Every round reads the data once for all columns and quantiles:
+    it counts the values in the bins of each interval that holds a wanted order statistic,
+    and goes on with the bins that hold them, until few rows are left. Only such counts reach
+    the Spark driver.
     """
-    x = F.col(column)
-    clean = df.select(x.cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = clean.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
-    n = counts.agg(F.sum("_c")).collect()[0][0] or 0
-    if n == 0:
-        return 0, {p: None for p in probs}
-    targets = set()
-    for p in probs:
-        pos = p * (n - 1)
-        lo = math.floor(pos)
-        targets.add(lo)
-        targets.add(min(lo + 1, n - 1))
-    cum = running_sums(counts, ["_v"], ["_c"], quantile_bucket(counts, "_v", n_buckets))
-    start = F.col("cum__c") - F.col("_c")
-    hit = F.lit(False)
-    for t in sorted(targets):
-        hit = hit | ((start <= F.lit(t)) & (F.lit(t) < F.col("cum__c")))
-    rows = cum.filter(hit).select("_v", "_c", "cum__c").collect()
-    at = {}
-    for r in rows:
-        lo = r["cum__c"] - r["_c"]
-        for t in targets:
-            if lo <= t < r["cum__c"]:
-                at[t] = r["_v"]
+    values = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)]))
+    long = df.select(values.alias("x")).select("x.c", "x.v").where("v IS NOT NULL AND NOT isnan(v)")
+    whole = {r["c"]: r for r in long.groupBy("c").agg(F.min("v").alias("low"), F.max("v").alias("high"), F.count(F.lit(1)).alias("n")).collect()}
+    # Each interval (column, low, high): rows below it, rows in it, and the ranks wanted from it.
+    ranks = {c: sorted({r for p in probs for r in (math.floor(p * (x["n"] - 1)), math.ceil(p * (x["n"] - 1)))}) for c, x in whole.items()}
+    open_ = [(c, x["low"], x["high"], 0, x["n"], ranks[c]) for c, x in whole.items()]
+    found: dict[tuple[int, int], float] = {}
+    while open_:
+        few = sum(n for *_, n, _ in open_) <= FEW_ROWS
+        place = F.lit(None).cast("int")
+        for i, (c, low, high, *_) in enumerate(open_):
+            begin, end = max(low, -LARGEST) / 2, min(high, LARGEST) / 2
+            share = (F.col("v") / 2 - begin) / max(end - begin, 5e-324) * BINS
+            inside = (F.col("c") == c) & F.col("v").between(low, high)
+            place = F.when(inside, i * BINS + F.least(F.greatest(share, F.lit(0.0)), F.lit(BINS - 1.0)).cast("int")).otherwise(place)
+        key = [place.alias("bin"), F.col("v").alias("value")] if few else [place.alias("bin")]
+        bins = long.groupBy(*key).agg(F.min("v").alias("low"), F.max("v").alias("high"), F.count(F.lit(1)).alias("n")).where("bin IS NOT NULL").collect()
+        following = []
+        for i, (c, _, _, below, _, wanted) in enumerate(open_):
+            for b in sorted((b for b in bins if b["bin"] // BINS == i), key=lambda b: b["low"]):
+                here = [r for r in wanted if below <= r < below + b["n"]]
+                if b["low"] == b["high"]:
+                    found.update({(c, r): b["low"] for r in here})
+                elif here:
+                    following.append((c, b["low"], b["high"], below, b["n"], here))
+                below += b["n"]
+        open_ = following
     out = {}
-    for p in probs:
-        pos = p * (n - 1)
-        lo = math.floor(pos)
-        hi = min(lo + 1, n - 1)
-        frac = pos - lo
-        out[p] = at[lo] + (at[hi] - at[lo]) * frac if frac > 0 else at[lo]
-    return int(n), out
+    for i, column in enumerate(columns):
+        at = [p * (whole[i]["n"] - 1) for p in probs] if i in whole else []
+        between = [found[i, math.floor(x)] + (found[i, math.ceil(x)] - found[i, math.floor(x)]) * (x % 1) if x % 1 else found[i, int(x)] for x in at]
+        out[column] = dict(zip(probs, between or [None] * len(probs), strict=True))
+    return out
 
 
 def describe_tail(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = TAIL_PROBS) -> DataFrame:
     """Per column: rows and columns of the table, count, mean, sample std, min,
     tail quantiles and max. Quantiles are exact (linear interpolation)."""
     spark: SparkSession = df.sparkSession
-    n_rows = df.count()
-    stats = df.agg(*[
+    kept = df.select(*columns).persist()
+    stats = kept.agg(F.count(F.lit(1)).alias("n_rows"), *[
         F.struct(
             F.count(F.col(c)).alias("count"), F.avg(c).alias("mean"),
-            F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max"),
+            F.stddev_samp(c).alias("std"), F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max"),
         ).alias(c)
         for c in columns
     ]).collect()[0]
-    rows = []
-    for c in columns:
-        s = stats[c]
-        _, q = exact_quantiles(df, c, probs)
-        rows.append((c, n_rows, len(df.columns), s["count"], s["mean"], s["std"],
-                     None if s["min"] is None else float(s["min"]),
-                     *[q[p] for p in probs],
-                     None if s["max"] is None else float(s["max"])))
+    quantiles = exact_quantiles(kept, columns, probs)
+    kept.unpersist()
+    rows = [(c, stats["n_rows"], len(df.columns), *stats[c][:4], *quantiles[c].values(), stats[c]["max"]) for c in columns]
     pcols = ", ".join(f"p{str(p)[2:].ljust(2, '0')} double" for p in probs)
     schema = (f"column_name string, n_rows bigint, n_columns int, count bigint, mean double, "
               f"std double, min double, {pcols}, max double")

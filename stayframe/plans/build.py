@@ -102,12 +102,13 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_from_csv(spark: SparkSession, paths: Mapping[str, str], store_root: str,
-                   parquet_path: str | None = None, csv_path: str | None = None) -> BuildResult:
+                   parquet_path: str | None = None, csv_path: str | None = None, multi_line: bool = True) -> BuildResult:
     """The whole build from headed CSV files: `paths` gives one for each raw table.
 
-    Columns are found by their header names; every field stays text.
+    Columns are found by their header names; every field stays text. If no field has a line
+    break, multi_line=False lets several tasks read one large file.
     """
-    raw = {name: csv_io.read_csv_text(spark, paths[name]) for name in RAW_TABLES}
+    raw = {name: csv_io.read_csv_text(spark, paths[name], multi_line=multi_line) for name in RAW_TABLES}
     return build(spark, raw, store_root, parquet_path, csv_path)
 
 

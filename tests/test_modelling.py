@@ -90,20 +90,27 @@ def test_group_folds_equal_greedy_on_skewed_groups(spark):
 
 def test_exact_quantiles_worked_case(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
-    n, q = profile.exact_quantiles(df, "v", [0.5, 0.9])
-    assert n == 4 and math.isclose(q[0.5], 2.5) and math.isclose(q[0.9], 7.9)
+    q = profile.exact_quantiles(df, ["v"], [0.5, 0.9])["v"]
+    assert math.isclose(q[0.5], 2.5) and math.isclose(q[0.9], 7.9)
     out = profile.describe_tail(df, ["v"], [0.5]).collect()[0]
     assert math.isclose(out["std"], 4.082483, abs_tol=1e-6)
 
 
-def test_exact_quantiles_match_numpy_with_ties(spark):
+@pytest.mark.parametrize("few_rows", [20_000, 50])
+def test_exact_quantiles_match_numpy_with_ties(spark, monkeypatch, few_rows):
+    monkeypatch.setattr(profile, "FEW_ROWS", few_rows)
     rng = np.random.default_rng(5)
     vals = np.concatenate([rng.exponential(size=3000), np.zeros(500), np.full(200, 7.0)])
-    df = spark.createDataFrame([(float(v),) for v in vals], "v double").repartition(6)
-    probs = [0.5, 0.9, 0.95, 0.99, 0.999]
-    _, q = profile.exact_quantiles(df, "v", probs, n_buckets=16)
+    wide = np.concatenate([10.0 ** rng.integers(-300, 300, 3600), [np.inf] * 60, [-np.inf] * 40])
+    df = spark.createDataFrame([(float(v), float(w), None) for v, w in zip(vals, wide)] + [(None, math.nan, None)], "v double, w double, none double").repartition(6)
+    probs = [0.0, 0.5, 0.9, 0.95, 0.99, 0.999, 1.0]
+    q = profile.exact_quantiles(df, ["v", "w", "none"], probs)
     for p in probs:
-        assert math.isclose(q[p], float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-12)
+        assert math.isclose(q["v"][p], float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-12)
+    wide.sort()
+    assert [q["w"][p] for p in (0.0, 1.0)] == [-np.inf, np.inf]
+    assert math.isclose(q["w"][0.5], float(np.quantile(wide, 0.5)))
+    assert set(q["none"].values()) == {None}
 
 
 def test_stratified_split_worked_case_and_partition_independence(spark):

@@ -60,6 +60,18 @@ def test_violations_report_missing_features(spark):
     assert [(r["check"], r["patient_id"], r["detail"]) for r in rows] == [("missing_feature", 3, "sex")]
 
 
+def test_violations_despite_missing_columns(spark):
+    """A missing column silences only the checks that need it."""
+    cohort, outcomes, notes = _tables(spark)
+    everything = {tuple(r) for r in cohort_ops.cohort_violations(cohort, outcomes, notes.limit(0)).collect()}
+    assert {r[0] for r in everything} == {"missing_note", "missing_feature"}
+    for lost, silent in ((("cohort", "age"), set()), (("cohort", "sex"), {"missing_feature"}), (("notes", "note_text"), {"missing_note"}), (("notes", "patient_id"), {"missing_note"}), (("outcomes", "readmit_30d"), set())):
+        tables = {"cohort": cohort, "outcomes": outcomes, "notes": notes.limit(0)}
+        tables[lost[0]] = tables[lost[0]].drop(lost[1])
+        found = {tuple(r) for r in cohort_ops.cohort_violations(*tables.values()).collect()}
+        assert found == {r for r in everything if r[0] not in silent} | {("missing_columns", lost[0], None, lost[1])}
+
+
 def _newton(X, y, c=1.0):
     Xi = np.column_stack([np.ones(len(X)), X])
     w = np.zeros(Xi.shape[1])
