@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,12 +36,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it already exists."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
+def create_markers(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Create empty folders one by one, in the order given; on local disks that is cheaper than files."""
+    fs, _ = _fs(spark, folder)
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for name in names:
+        fs.mkdirs(path_of(f"{folder}/{name}"))
 
 
 def new_version_name() -> str:

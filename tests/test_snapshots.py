@@ -42,7 +42,7 @@ def test_a_merge_that_stops_half_way_leaves_the_table_as_it_was(spark, scratch,
         with pytest.raises(ZeroDivisionError):
             snapshots.merge(rows, scratch, "t", F.col("k"), "a", 1, add)
     # A manifest without _SUCCESS doesn't count either.
-    store.write_text_file(spark, f"{scratch}/t/manifests/{9:012d}-x/part-0.txt", "{")
+    store.create_markers(spark, f"{scratch}/t/manifests/{9:012d}-x", ["part-0.txt"])
     assert rows_of(snapshots.read(spark, scratch, "t")) == {(1, 1): 1, (2, 1): 1}
     assert snapshots.merge(rows, scratch, "t", F.col("k"), "a", 1, add)
     assert rows_of(snapshots.read(spark, scratch, "t")) == {(1, 2): 1, (2, 2): 1}
@@ -59,16 +59,14 @@ def test_empty_batches(spark, scratch):
 def test_ingest_stops_between_two_dates_and_resumes(spark, scratch, monkeypatch):
     lines = [(str(i), f"2150-01-{1 + i % 5:02d} 00:00:{i:02d}") for i in range(40)] + [("x", None), ("y", ""), ("z", "unknown / odd"), ("0", "2150-01-01 00:00:00")]
     source = spark.createDataFrame(lines, "id string, storetime string")
-    write, made = ingest.write_text_file, []
+    create = ingest.create_markers
 
-    def stops_after_three(*args):
-        if len(made) == 3:
-            raise RuntimeError("stopped")
-        made.append(args)
-        write(*args)
+    def stops_after_three(spark, folder, names):
+        create(spark, folder, list(names)[:3])
+        raise RuntimeError("stopped")
 
     with monkeypatch.context() as broken:
-        broken.setattr(ingest, "write_text_file", stops_after_three)
+        broken.setattr(ingest, "create_markers", stops_after_three)
         with pytest.raises(RuntimeError):
             ingest.append_batches(spark, source, scratch)
     assert sorted(ingest.committed_batches(spark, scratch)) == ["", "2150-01-01", "2150-01-02"]
