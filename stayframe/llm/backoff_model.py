@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stayframe.llm import words as W
-from stayframe.llm.scratch import stored
+from stayframe.llm.scratch import shuffles_deleted, stored
 
 #: Occurrences that make an n-gram of two or three words a state.
 LEAST_COUNT = 2
@@ -121,15 +121,21 @@ def _chunks(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
 def _filter_of(table: DataFrame) -> np.ndarray:
     """Packed bits that are set for every gram of table, and for some others. It only spares shuffling; a full one spares nothing."""
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams in _chunks(batch.column("gram").to_numpy().view(np.uint64) for batch in batches):
+            bits = np.unique(_bit_of(grams))
+            yield _packed(bits >> np.uint64(PLACE_BITS), 1 << SEGMENT_BITS, {"places": (bits & np.uint64((1 << PLACE_BITS) - 1)).astype(np.uint32)})
+
     def mark(rows: pa.Table) -> pa.Table:
-        grams, bits = rows.column("gram").to_numpy().view(np.uint64), np.zeros(1 << PLACE_BITS, bool)
-        bits[_bit_of(grams) & np.uint64((1 << PLACE_BITS) - 1)] = True
-        return pa.table({"segment": rows.column("segment")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+        bits = np.zeros(1 << PLACE_BITS, bool)
+        bits[_unpacked(rows, "places", np.uint32)] = True
+        return pa.table({"segment": rows.column("range")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
-    segments = table.select(F.shiftrightunsigned("gram", 64 - SEGMENT_BITS).alias("segment"), "gram").groupBy("segment")
+    segments = table.select("gram").mapInArrow(place, "range long, places binary").groupBy("range")
     out = np.zeros((1 << SEGMENT_BITS, 1 << (PLACE_BITS - 3)), np.uint8)
-    for row in segments.applyInArrow(mark, "segment long, bits binary").collect():
-        out[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
+    with shuffles_deleted(table.sparkSession):
+        for row in segments.applyInArrow(mark, "segment long, bits binary").collect():
+            out[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
     return out.ravel()
 
 
@@ -142,22 +148,21 @@ def _may_hold(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & np.uint8(1) > 0
 
 
-def repeated_grams(texts: DataFrame, order: int, n_tokens: int, shorter: np.ndarray | None = None) -> DataFrame:
+def repeated_grams(texts: DataFrame, order: int, n_tokens: int, shorter: Broadcast | None = None) -> DataFrame:
     """Rows (gram, prefix, suffix, n) of all n-grams that occur LEAST_COUNT times or more.
 
     shorter is a filter of the repeated n-grams one word shorter: both parts of a repeated one are repeated.
     N-grams travel as packed arrays, one per range of hashes, and are counted a range at a time.
     """
     n_ranges = _ranges_for(n_tokens)
-    parts = texts.sparkSession.sparkContext.broadcast(shorter)
 
     def pairs(texts: pa.Array) -> Iterator[np.ndarray]:
         for tokens, first in _tokens(texts):
             for _ in range(order - 2):
                 tokens = _longer(tokens)
             ends = _within(first, len(tokens)) >= order - 1
-            if parts.value is not None:
-                repeated = _may_hold(parts.value, tokens)
+            if shorter:
+                repeated = _may_hold(shorter.value, tokens)
                 ends[1:] &= repeated[1:] & repeated[:-1]
             ends = np.flatnonzero(ends)
             yield np.stack([tokens[ends - 1], tokens[ends], _longer(tokens)[ends]], axis=1)
@@ -220,7 +225,9 @@ def learn(docs: DataFrame, text_column: str = "text", least_shares: tuple[float,
     for size in range(1, len(least_shares) + 1):
         if size < len(least_shares):
             longer = stored(_arcs(repeated_grams(texts, size + 1, n_tokens, known), shorter), f"arcs-{size + 1}")
-            known = _filter_of(longer) if size + 2 <= len(least_shares) else None
+            if known:
+                known.destroy()
+            known = texts.sparkSession.sparkContext.broadcast(_filter_of(longer)) if size + 2 <= len(least_shares) else None
             failures = stored(_failures(longer), f"failures-{size}")
             states = arcs.join(failures.withColumnRenamed("prefix", "gram"), "gram", "left" if size > 1 else "inner")
             weights.append(states.select("gram", F.lit(size).alias("size"), "n", "probability", F.coalesce("failure", F.lit(0.0)).alias("failure")))
@@ -269,10 +276,9 @@ def _traverse(tokens: np.ndarray, first: np.ndarray, levels: list[Level]) -> tup
     return score[:-1], all_grams, open_
 
 
-def _weights_of_rarer_grams(texts: DataFrame, model: Model, levels: Broadcast) -> DataFrame:
+def _weights_of_rarer_grams(texts: DataFrame, model: Model, levels: Broadcast, known_grams: Broadcast) -> DataFrame:
     """Rows (place, more): summed weights of each text's n-grams that aren't in memory."""
     n_ranges = _ranges_for(model.n_tokens)
-    known_grams = texts.sparkSession.sparkContext.broadcast(model.known)
 
     def asked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         places, at = batch.column("place").to_numpy(), 0
@@ -310,7 +316,7 @@ def log_probabilities(docs: DataFrame, model: Model, id_column: str = "doc_id",
     counts those seen in training. base_score and score are the log10 probabilities of the
     whole text under the single-word distribution and under the automaton.
     """
-    levels = docs.sparkSession.sparkContext.broadcast(model.levels)
+    levels, known_grams = (docs.sparkSession.sparkContext.broadcast(x) for x in (model.levels, model.known))
     # place names a row from here on, also if tasks run again. Equal rows share it, so sums per place are divided by their number.
     rows = docs.select(F.xxhash64(id_column, text_column).alias("place"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = T.StructType([T.StructField("place", T.LongType()), rows.schema["id"], T.StructField("n_tokens", T.LongType()), T.StructField("n_rare", T.LongType()), T.StructField("base", T.DoubleType()), T.StructField("score", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))])
@@ -332,14 +338,17 @@ def log_probabilities(docs: DataFrame, model: Model, id_column: str = "doc_id",
             columns = [np.concatenate([np.zeros(0, kind), *x]) for x, kind in ((n_tokens, np.int64), (n_rare, np.int64), (base, float), (score, float))]
             yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("id"), *map(pa.array, columns), lists], schema.names)
 
+    # Each step is stored by itself, so that the shuffles of only one are on disk at a time.
+    more = stored(_weights_of_rarer_grams(rows, model, levels, known_grams), "rarer-grams")
+    known_grams.destroy()
     scored = stored(rows.mapInArrow(traverse, schema), "traversed-texts")
+    levels.destroy()
     smoothed = _smoothed(F.coalesce("n", F.lit(0)), model.n_tokens, model.n_words)
     asked = scored.select("place", F.explode("rare").alias("gram"))
-    found = asked.join(model.words, "gram", "left").groupBy("place").agg(F.sum(smoothed).alias("below"), F.count("n").alias("n_found"))
+    found = stored(asked.join(model.words, "gram", "left").groupBy("place").agg(F.sum(smoothed).alias("below"), F.count("n").alias("n_found")), "rarer-words")
     copies = scored.groupBy("place").agg(F.count("*").alias("copies")).where("copies > 1")
     once = F.coalesce("copies", F.lit(1))
     below, n_found = F.coalesce("below", F.lit(0.0)) / once, (F.coalesce("n_found", F.lit(0)) / once).cast("long")
-    more = _weights_of_rarer_grams(rows, model, levels)
     return scored.drop("rare").join(found, "place", "left").join(more, "place", "left").join(copies, "place", "left").select(
         F.col("id").alias(id_column),
         "n_tokens",
