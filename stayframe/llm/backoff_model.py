@@ -36,12 +36,15 @@ END = np.uint64(0x5851F42D4C957F2D)
 CHUNK_TOKENS, RANGE_TOKENS = 1 << 21, 1 << 22
 #: Bits of a hash that choose one of a filter's segments, and a bit in it; a filter takes 32 MB.
 SEGMENT_BITS, PLACE_BITS = 8, 20
+#: Texts are looked up in so many rounds, which bounds what a round shuffles.
+LOOK_UP_ROUNDS = 2
 
 
 class Level(NamedTuple):
     """N-grams of one order by hash, in log10: what each adds to its last token and, as a failure arc, to the next one."""
 
     grams: np.ndarray
+    starts: np.ndarray  # see _starts
     probability: np.ndarray
     failure: np.ndarray
 
@@ -60,11 +63,22 @@ def _longer(grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def _place(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def _starts(sorted_keys: np.ndarray) -> np.ndarray:
+    """Index of the first key with each value of its highest bits; hashes are spread evenly, so about one key shares them."""
+    bits = max(1, len(sorted_keys).bit_length())
+    return np.append(0, np.cumsum(np.bincount((sorted_keys >> np.uint64(64 - bits)).view(np.int64), minlength=1 << bits)))
+
+
+def _place(sorted_keys: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Index of each key, or -1."""
     if not len(sorted_keys):
         return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    last = len(sorted_keys) - 1
+    at = np.minimum(starts[(keys >> np.uint64(65 - len(starts).bit_length())).view(np.int64)], last)
+    below = np.flatnonzero((sorted_keys[at] < keys) & (at < last))
+    while len(below):
+        at[below] += 1
+        below = below[(sorted_keys[at[below]] < keys[below]) & (at[below] < last)]
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
@@ -253,7 +267,8 @@ def _level(frequent: DataFrame) -> Level:
     rows = frequent.select("gram", "probability", "failure").toArrow()
     grams = rows.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(grams)
-    return Level(grams[order], *(rows.column(c).to_numpy()[order] for c in ("probability", "failure")))
+    grams = grams[order]
+    return Level(grams, _starts(grams), *(rows.column(c).to_numpy()[order] for c in ("probability", "failure")))
 
 
 def _traverse(tokens: np.ndarray, first: np.ndarray, levels: list[Level]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
@@ -267,7 +282,7 @@ def _traverse(tokens: np.ndarray, first: np.ndarray, levels: list[Level]) -> tup
     for order, level in enumerate(levels, 1):
         grams = _longer(grams) if order > 1 else grams
         there = within >= order - 1
-        arc = np.where(there, _place(level.grams, grams), -1)
+        arc = np.where(there, _place(level.grams, level.starts, grams), -1)
         taken = np.flatnonzero(arc >= 0)
         score[taken] += level.probability[arc[taken]]
         score[taken + 1] += level.failure[arc[taken]]
@@ -295,16 +310,23 @@ def _weights_of_rarer_grams(texts: DataFrame, model: Model, levels: Broadcast, k
                 order = np.argsort(ranges, kind="stable")
                 yield _packed(ranges[order], n_ranges, {"grams": found[order, 0], "places": found[order, 1]})
 
+    def deal_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for known in _chunks(np.stack([batch.column("gram").to_numpy(), batch.column("weight").to_numpy().view(np.int64)], axis=1) for batch in batches):
+            grams = known[:, 0].view(np.uint64)
+            order = np.argsort(grams)
+            yield _packed(_range_of(grams[order], n_ranges), n_ranges, {"grams": grams[order], "weights": known[order, 1]})
+
     def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-        grams = known.column("gram").to_numpy().view(np.uint64)
+        # The n-grams of a range share their highest bits, so they are mixed again to spread evenly.
+        grams, weights = W.mix(_unpacked(known, "grams", np.uint64)), _unpacked(known, "weights", np.float64)
         order = np.argsort(grams)
-        at = _place(grams[order], _unpacked(asked, "grams", np.uint64))
+        grams = grams[order]
+        at = _place(grams, _starts(grams), W.mix(_unpacked(asked, "grams", np.uint64)))
         found = at >= 0
         places, which = np.unique(_unpacked(asked, "places", np.int64)[found], return_inverse=True)
-        return pa.table({"place": places, "more": np.bincount(which, known.column("weight").to_numpy()[order][at[found]], len(places)).astype(float)})
+        return pa.table({"place": places, "more": np.bincount(which, weights[order][at[found]], len(places)).astype(float)})
 
-    in_range = F.shiftright(F.shiftrightunsigned("gram", 40) * n_ranges, 24)
-    known = model.weights.select(in_range.alias("range"), "gram", (F.col("probability") + F.col("failure")).alias("weight"))
+    known = model.weights.select("gram", (F.col("probability") + F.col("failure")).alias("weight")).mapInArrow(deal_known, "range long, grams binary, weights binary")
     dealt = texts.select("place", "text").mapInArrow(deal, "range long, grams binary, places binary")
     return dealt.groupBy("range").cogroup(known.groupBy("range")).applyInArrow(look_up, "place long, more double").groupBy("place").agg(F.sum("more").alias("more"))
 
@@ -326,7 +348,7 @@ def log_probabilities(docs: DataFrame, model: Model, id_column: str = "doc_id",
             n_tokens, n_rare, base, score, rare = [], [], [], [], []
             for tokens, first in _tokens(batch.column("text")):
                 each, _, (unknown, *_) = _traverse(tokens, first, levels.value)
-                known = _place(levels.value[0].grams, tokens)
+                known = _place(levels.value[0].grams, levels.value[0].starts, tokens)
                 single = np.zeros(len(tokens))
                 single[~unknown] = levels.value[0].probability[known[~unknown]]
                 n_tokens.append(np.diff(first))
@@ -339,7 +361,10 @@ def log_probabilities(docs: DataFrame, model: Model, id_column: str = "doc_id",
             yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("id"), *map(pa.array, columns), lists], schema.names)
 
     # Each step is stored by itself, so that the shuffles of only one are on disk at a time.
-    more = stored(_weights_of_rarer_grams(rows, model, levels, known_grams), "rarer-grams")
+    rounds = [rows.where(F.pmod("place", F.lit(LOOK_UP_ROUNDS)) == k) for k in range(LOOK_UP_ROUNDS)]
+    more, *others = [stored(_weights_of_rarer_grams(part, model, levels, known_grams), "rarer-grams") for part in rounds]
+    for other in others:
+        more = more.unionByName(other)
     known_grams.destroy()
     scored = stored(rows.mapInArrow(traverse, schema), "traversed-texts")
     levels.destroy()
