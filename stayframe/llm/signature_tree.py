@@ -12,7 +12,7 @@ import numpy as np
 
 FANOUT = 8
 #: Bytes of bitmaps compared at once.
-CHUNK_BYTES = 1 << 25
+CHUNK_BYTES = 1 << 22
 
 
 def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:

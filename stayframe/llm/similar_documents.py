@@ -31,6 +31,11 @@ from stayframe.llm.signature_tree import similar_pairs, smallest_linked
 #: n-grams in a tile; a set counts as LEAST_WEIGHT of them at least.
 TILE_WEIGHT = 1 << 18
 LEAST_WEIGHT = 128
+#: Signatures that a task packs at once, and documents for each bucket that signatures are dealt to.
+SIGNATURES_HELD = 1 << 20
+BUCKET_DOCUMENTS = 500
+#: The bits of a set's key that travel with its signatures.
+SHORT = np.uint64(0xFFFFFFFF)
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -87,29 +92,71 @@ def range_signatures(tokens: np.ndarray, percent: int, bounds: list[int]) -> np.
     return np.concatenate(found)
 
 
-def _sketches(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: id, n_shingles, set_key (null for an empty set) and, where a task meets a set first, its signatures."""
-    schema = T.StructType([docs.schema["id"], T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.LongType()), T.StructField("signatures", T.ArrayType(T.LongType()))])
+def _set_key(tokens: np.ndarray) -> np.uint64:
+    return W.mix(tokens.sum(keepdims=True) + np.uint64(len(tokens)))[0]
+
+
+def _sketches(docs: DataFrame, n: int) -> DataFrame:
+    """Per document: id, n_shingles and set_key (null for an empty set)."""
+    schema = T.StructType([docs.schema["id"], T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.LongType())])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(tokens), int(_set_key(tokens).view(np.int64)) if len(tokens) else None) for tokens in ngram_sets(batch.column("text"), n)]
+            sizes, keys = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["id", "n_shingles", "set_key"])
+
+    return docs.mapInArrow(sketch, schema)
+
+
+def _dealt(signatures: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row per bucket with its signatures and short set keys, 4 bytes each."""
+    bucket = (signatures >> np.uint64(32)) % np.uint64(buckets)
+    order = np.argsort(bucket)
+    entries = ((signatures << np.uint64(32)) | keys)[order]
+    found, first = np.unique(bucket[order], return_index=True)
+    offsets = pa.py_buffer((np.append(first, len(order)) * 8).astype(np.int32))
+    packed = pa.Array.from_buffers(pa.binary(), len(found), [None, offsets, pa.py_buffer(entries)])
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), packed], ["bucket", "entries"])
+
+
+def _met(texts: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
+    """Rows (leader, short_key): sets that share a signature with a set of a smaller short key, the leader.
+
+    Nearly all signatures occur once, so they are shuffled in packed form. What short keys
+    and signatures cut to 32 bits in a bucket confuse is told apart when blocks are searched.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         bounds = _size_classes(percent, 1 << 12)
+        signatures, keys, held = [], [], 0
         for batch in batches:
-            sizes, keys, signatures = [], [], []
             for tokens in ngram_sets(batch.column("text"), n):
-                sizes.append(len(tokens))
-                key = int(W.mix(tokens.sum(keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0]) if len(tokens) else None
-                keys.append(key)
-                if key is None or key in seen:
-                    signatures.append(None)
+                key = _set_key(tokens) if len(tokens) else None
+                if key is None or int(key) in seen:
                     continue
-                seen.add(key)
+                seen.add(int(key))
                 if len(tokens) > bounds[-4]:
                     bounds = _size_classes(percent, 2 * len(tokens))
-                signatures.append(range_signatures(tokens, percent, bounds).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(signatures, pa.list_(pa.int64()))], ["id", "n_shingles", "set_key", "signatures"])
-
-    return docs.mapInArrow(sketch, schema)
+                signatures.append(range_signatures(tokens, percent, bounds))
+                keys.append(np.full(len(signatures[-1]), key & SHORT, np.uint64))
+                held += len(keys[-1])
+                if held >= SIGNATURES_HELD:
+                    yield _dealt(np.concatenate(signatures), np.concatenate(keys), buckets)
+                    signatures, keys, held = [], [], 0
+        if held:
+            yield _dealt(np.concatenate(signatures), np.concatenate(keys), buckets)
+
+    def meet(bucket: pa.Table) -> pa.Table:
+        entries = np.sort(np.frombuffer(b"".join(bucket.column("entries").to_pylist()), np.uint64))
+        signature, key = entries >> np.uint64(32), entries & SHORT
+        begins = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
+        leader = np.repeat(key[begins], np.diff(np.append(begins, len(key))))
+        pairs = np.unique(((leader << np.uint64(32)) | key)[leader != key])
+        return pa.table({"leader": (pairs >> np.uint64(32)).astype(np.int64), "short_key": (pairs & SHORT).astype(np.int64)})
+
+    return texts.select("text").mapInArrow(sign, "bucket long, entries binary").groupBy("bucket").applyInArrow(meet, "leader long, short_key long").distinct()
 
 
 def _blocks(members: DataFrame, percent: int) -> DataFrame:
@@ -162,15 +209,17 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     take the component of their equals. Other columns of docs are ignored.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sketches = stored(_sketches(texts, n, percent), "similar-documents")
+    sketches = stored(_sketches(texts, n), "similar-documents")
     sets = sketches.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
+    sets = stored(sets.withColumn("short_key", F.col("set_key").bitwiseAND(F.lit(int(SHORT)))), "similar-documents")
 
-    signed = sketches.where("signatures IS NOT NULL").select("set_key", F.explode("signatures").alias("signature"))
-    met = signed.withColumn("leader", F.min("set_key").over(Window.partitionBy("signature"))).where("leader != set_key").select("leader", "set_key").distinct()
-    met = stored(met, "similar-documents")
-    members = met.union(met.select("leader", F.col("leader").alias("set_key")).distinct()).join(sets, "set_key")
+    met = stored(_met(texts, n, percent, 1 + sets.count() // BUCKET_DOCUMENTS), "similar-documents")
+    # Different sets with the same short key meet under it, as their signatures can't tell them apart.
+    alike = sets.groupBy("short_key").count().where("count > 1").select(F.col("short_key").alias("leader"))
+    leaders = met.select("leader").union(alike).distinct()
+    members = met.union(leaders.select("leader", F.col("leader").alias("short_key"))).join(sets, "short_key")
     blocks = _blocks(members, percent).join(texts, "id")
-    groups = connected_components(_links(blocks, n, percent), "id", "linked")
+    groups = connected_components(stored(_links(blocks, n, percent), "similar-documents"), "id", "linked")
 
     smallest = sets.withColumnRenamed("id", "node").join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     return sketches.select("id", "n_shingles", "set_key").join(smallest, "set_key", "left").select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once, unless one text alone is longer.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 BLANKS = b" \t\n\x0b\x0c\r"
 
 _BASE = 0x9E3779B97F4A7C15

@@ -269,3 +269,11 @@ def test_toxicity_of_whole_rows(spark, docs):
     assert sorted(map(repr, ((r["doc_id"], r["score"]) for r in plain))) == sorted(map(repr, ((r["row"]["doc_id"], r["score"]) for r in whole)))
     assert all((r["score"] > 0.5) == ("idiot" in (r["row"]["text"] or "")) for r in whole)
     assert toxicity.toxicity(texts.where("false"), model).count() == 0
+
+
+def test_signatures_travel_in_eight_bytes():
+    signatures = np.random.default_rng(1).integers(0, 1 << 64, 5000, dtype=np.uint64)
+    dealt = similar_documents._dealt(signatures, np.arange(5000, dtype=np.uint64), 7)
+    assert dealt.num_rows == 7 and sum(len(x) for x in dealt.column("entries").to_pylist()) == 8 * 5000
+    keys = np.concatenate([np.frombuffer(x, np.uint32)[::2] for x in dealt.column("entries").to_pylist()])
+    assert sorted(keys) == list(range(5000))
