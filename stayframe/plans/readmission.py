@@ -12,14 +12,11 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.operators import cohort as cohort_ops
-from stayframe.operators import logistic, metrics, splits, text
+from stayframe.operators import logistic, metrics, penalties, splits, text
 from stayframe.operators.cohort import KEY, LABEL, NUMERIC_FEATURES, TEXT
 from stayframe.sources import store
 from stayframe.sources.tables import read_table
@@ -248,28 +245,16 @@ def readmit_penalty_selection(spark: SparkSession, data_dir: str, folds: int = 5
     structured model's training rows; the best setting is flagged."""
     split_rows = split_cohort(labelled_cohort(spark, data_dir))
     cohort_ops.require_numeric_features(split_rows)
-    train = logistic.assemble(split_rows.filter(F.col("split") == "train"), NUMERIC_FEATURES)
-    train = train.withColumn("_label", F.col(LABEL).cast("double")).withColumn(
-        "_fold", F.pmod(F.xxhash64(F.lit(SEED), F.col(KEY)), F.lit(folds)).cast("int")
+    train = split_rows.filter(F.col("split") == "train").select(
+        *NUMERIC_FEATURES, LABEL, F.pmod(F.xxhash64(F.lit(SEED), F.col(KEY)), F.lit(folds)).cast("int").alias("_fold")
     ).persist()
-    lr = LogisticRegression(featuresCol="features", labelCol="_label", standardization=True,
-                            maxIter=200, family="binomial")
-    grid = (ParamGridBuilder()
-            .addGrid(lr.elasticNetParam, [m for _, m in PENALTIES])
-            .addGrid(lr.regParam, list(PENALTY_STRENGTHS)).build())
-    evaluator = BinaryClassificationEvaluator(labelCol="_label", rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="_fold", numFolds=folds, parallelism=4)
-    model = cv.fit(train)
-    names = {m: n for n, m in PENALTIES}
-    rows = []
-    best = max(range(len(grid)), key=lambda i: model.avgMetrics[i])
-    for i, params in enumerate(grid):
-        mix = params[lr.elasticNetParam]
-        rows.append((names[mix], float(params[lr.regParam]), float(mix), float(model.avgMetrics[i]),
-                     float(model.stdMetrics[i]) if model.stdMetrics else None, i == best))
+    grid = [(name, strength, mix) for name, mix in PENALTIES for strength in PENALTY_STRENGTHS]
+    models = penalties.fit_penalties(train, NUMERIC_FEATURES, LABEL, "_fold", folds, [(s, m) for _, s, m in grid])
+    auc = penalties.held_out_auc(train, NUMERIC_FEATURES, LABEL, "_fold", models)
     train.unpersist()
+    best = int(auc.mean(axis=1).argmax())
+    rows = [(name, strength, mix, float(auc[i].mean()), float(auc[i].std()), i == best)
+            for i, (name, strength, mix) in enumerate(grid)]
     return spark.createDataFrame(
         rows, "penalty string, reg_param double, elastic_net double, cv_auc_mean double, "
               "cv_auc_std double, chosen boolean")

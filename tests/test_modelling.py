@@ -164,3 +164,21 @@ def test_roc_curve_matches_direct_points(spark):
     assert len(got) == len(want)
     for a, b in zip(got, want):
         assert a[0] == b[0] and math.isclose(a[1], b[1]) and math.isclose(a[2], b[2])
+
+
+def test_penalties_fitted_together_equal_single_fits(spark):
+    import numpy as np
+    from pyspark.ml.classification import LogisticRegression
+
+    from stayframe.operators import logistic, penalties
+
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 2)) * [1, 50] + [3, 70]
+    y = rng.random(300) < 1 / (1 + np.exp(-(x[:, 0] - 3 + (x[:, 1] - 70) / 60)))
+    rows = spark.createDataFrame([(float(a), float(b), float(c), i % 3) for i, ((a, b), c) in enumerate(zip(x, y))], "a double, b double, y double, fold int")
+    grid = [(0.001, 0.0), (0.05, 0.5), (0.02, 1.0)]
+    found = penalties.fit_penalties(rows, ["a", "b"], "y", "fold", 3, grid)
+    train = logistic.assemble(rows.where("fold != 1"), ["a", "b"])
+    for i, (strength, mixing) in enumerate(grid):
+        model = LogisticRegression(labelCol="y", regParam=strength, elasticNetParam=mixing, tol=1e-10, maxIter=500).fit(train)
+        assert np.allclose(found[1, i], [*model.coefficients, model.intercept], rtol=1e-4, atol=1e-5)
