@@ -137,3 +137,25 @@ def test_classifier_comparison_shares_one_holdout(spark, sf001):
     assert {r["model"] for r in rows} == {"structured", "text", "combined"}
     assert len({(r["n_test"], r["test_positives"]) for r in rows}) == 1
     assert all(r["auc"] is None or 0.0 <= r["auc"] <= 1.0 for r in rows)
+
+
+def test_wide_gradients_reach_the_driver_summed(spark):
+    import numpy as np
+
+    from stayframe.operators import logistic
+
+    def ones(batches):
+        for _ in batches:
+            pass
+        yield from logistic._in_parts(np.arange(logistic.PART + 5.0))
+
+    total = logistic._summed(spark.range(0, 8, 1, 4), ones)
+    assert (total == 4 * np.arange(logistic.PART + 5.0)).all()
+
+
+def test_csv_folders_have_files_of_bounded_length(spark, scratch):
+    from stayframe.sources import csv_io
+
+    csv_io.write_csv(spark.range(0, 10, 1, 1).selectExpr("concat(id, '\n') AS line"), f"{scratch}/csv", rows_per_file=4)
+    found = csv_io.read_csv_text(spark, f"{scratch}/csv")
+    assert len(found.inputFiles()) == 3 and {r["line"] for r in found.collect()} == {f"{i}\n" for i in range(10)}
