@@ -4,8 +4,9 @@ Spark's CSV defaults trim white space on write, escape quotes with a
 backslash and split quoted line breaks on read. The options here write
 RFC-4180 style (doubled quotes, every value quoted) and read multi-line
 records, so blanks, quotes, commas, tabs, line breaks and non-ASCII text come
-back unchanged. multiLine reading keeps a file in one split; callers with
-single-line data can turn it off for parallel reads of large files.
+back unchanged. multiLine reading keeps a file in one split, so files are
+written with at most ROWS_PER_FILE rows; callers with single-line data can turn
+it off for parallel reads of large files.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+ROWS_PER_FILE = 250_000
+
 _WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -34,9 +37,9 @@ NA_TOKENS = (
 )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder (one file per partition) to a new path."""
-    df.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write a headed CSV folder (one or more files per partition) to a new path."""
+    df.write.mode("errorifexists").options(**_WRITE_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
