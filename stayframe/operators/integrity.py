@@ -10,6 +10,10 @@ from stayframe.operators.intervals import (
     overlapping_interval_pairs,
     points_in_any_interval,
 )
+from stayframe.operators.tasks import tasks_for
+
+#: Rows that a task compares to find copies, about.
+ROWS_PER_TASK = 250_000
 
 
 def event_match_coverage(
@@ -98,7 +102,7 @@ def duplicate_feature_stays(features: DataFrame, stays: DataFrame) -> DataFrame:
 def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
     """One row per key, for tables whose rows sharing a key are identical copies.
 
-    Implemented as an aggregation, so copies collapse map-side before the
-    shuffle even when one key has a very large number of copies.
+    Rows are dealt out by key before they are compared, to tasks whose number grows with the
+    table. Comparing them first would sort all that a task reads, to find few copies.
     """
-    return df.dropDuplicates([key])
+    return df.repartition(tasks_for(df.sparkSession, df.count(), ROWS_PER_TASK), key).dropDuplicates([key])

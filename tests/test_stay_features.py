@@ -66,3 +66,12 @@ def test_normal_scores_and_tails():
     # With two numerator degrees of freedom, P(F > f) = (1 + 2 f / d) ** (-d / 2).
     for f, d in ((0.5, 7), (12.0, 400), (80.0, 3000)):
         assert diagnostics.f_survival(f, 2, d) == pytest.approx((1 + 2 * f / d) ** (-d / 2), rel=1e-8)
+
+
+def test_tasks_that_find_copies_grow_with_the_table(spark, monkeypatch):
+    from stayframe.operators import integrity
+
+    monkeypatch.setattr(integrity, "ROWS_PER_TASK", 5)
+    lines = spark.createDataFrame([(str(i % 100), "x") for i in range(150)] + [(None, "y")] * 2, "id string, line string")
+    once = integrity.dedup_by_key(lines, "id")
+    assert once.rdd.getNumPartitions() == 31 and once.count() == 101
