@@ -291,8 +291,27 @@ def _traverse(tokens: np.ndarray, first: np.ndarray, levels: list[Level]) -> tup
     return score[:-1], all_grams, open_
 
 
+def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the sum of each one's values."""
+    distinct, which = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(which, values, len(distinct)).astype(float)
+
+
 def _weights_of_rarer_grams(texts: DataFrame, model: Model, levels: Broadcast, known_grams: Broadcast) -> DataFrame:
     """Rows (place, more): summed weights of each text's n-grams that aren't in memory."""
+
+    def add(parts: pa.Table) -> pa.Table:
+        places, more = _sums(_unpacked(parts, "places", np.uint64), _unpacked(parts, "more", np.float64))
+        return pa.table({"place": places.view(np.int64), "more": more})
+
+    return _weights_by_range(texts, model, levels, known_grams).groupBy("range").applyInArrow(add, "place long, more double")
+
+
+def _weights_by_range(texts: DataFrame, model: Model, levels: Broadcast, known_grams: Broadcast) -> DataFrame:
+    """Rows (range, places, more): what each range of n-grams adds to the texts, packed by ranges of places.
+
+    A text has n-grams in many ranges, so a row for each of its sums would be many rows.
+    """
     n_ranges = _ranges_for(model.n_tokens)
 
     def asked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -323,12 +342,12 @@ def _weights_of_rarer_grams(texts: DataFrame, model: Model, levels: Broadcast, k
         grams = grams[order]
         at = _place(grams, _starts(grams), W.mix(_unpacked(asked, "grams", np.uint64)))
         found = at >= 0
-        places, which = np.unique(_unpacked(asked, "places", np.int64)[found], return_inverse=True)
-        return pa.table({"place": places, "more": np.bincount(which, weights[order][at[found]], len(places)).astype(float)})
+        places, more = _sums(_unpacked(asked, "places", np.uint64)[found], weights[order][at[found]])
+        return pa.Table.from_batches([_packed(_range_of(places, n_ranges), n_ranges, {"places": places, "more": more})])
 
     known = model.weights.select("gram", (F.col("probability") + F.col("failure")).alias("weight")).mapInArrow(deal_known, "range long, grams binary, weights binary")
     dealt = texts.select("place", "text").mapInArrow(deal, "range long, grams binary, places binary")
-    return dealt.groupBy("range").cogroup(known.groupBy("range")).applyInArrow(look_up, "place long, more double").groupBy("place").agg(F.sum("more").alias("more"))
+    return dealt.groupBy("range").cogroup(known.groupBy("range")).applyInArrow(look_up, "range long, places binary, more binary")
 
 
 def log_probabilities(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -190,6 +190,18 @@ def test_backoff_probabilities_sum_to_one(docs):
     assert 0.99 < total < 1.0
 
 
+def test_backoff_look_ups_in_many_ranges(docs, spark, monkeypatch):
+    rows = [(i, " ".join(f"w{i * k % 40}" for k in range(30))) for i in range(300)]
+    model = backoff_model.learn(docs(rows), least_shares=(1.0,) * 3)
+    expected = {r["doc_id"]: r["score"] for r in backoff_model.log_probabilities(docs(rows), model).collect()}
+    monkeypatch.setattr(backoff_model, "RANGE_TOKENS", 3000)
+    assert {r["doc_id"]: r["score"] for r in backoff_model.log_probabilities(docs(rows), model).collect()} == pytest.approx(expected)
+    # Each of the 4 ranges gives a row for each range of texts, not for each of the 300 texts.
+    shared = (spark.sparkContext.broadcast(x) for x in (model.levels, model.known))
+    assert backoff_model._weights_by_range(docs(rows).selectExpr("xxhash64(doc_id) AS place", "text"), model, *shared).count() == 16
+
+
+
 def test_backoff_scores_equal_plain_python(docs):
     """All repeated n-grams count, whether they are held in memory or not."""
     texts = sentences(6, 150, [f"w{i}" for i in range(12)]) + ["seldom seen words"] * 2
