@@ -159,3 +159,14 @@ def test_csv_folders_have_files_of_bounded_length(spark, scratch):
     csv_io.write_csv(spark.range(0, 10, 1, 1).selectExpr("concat(id, '\n') AS line"), f"{scratch}/csv", rows_per_file=4)
     found = csv_io.read_csv_text(spark, f"{scratch}/csv")
     assert len(found.inputFiles()) == 3 and {r["line"] for r in found.collect()} == {f"{i}\n" for i in range(10)}
+
+
+def test_combined_model_learns_from_every_labelled_patient(spark, scratch):
+    # Made-up notes; each of the first 40 patients has a word of their own.
+    labelled = spark.range(120_000).select(
+        F.col("id").alias("patient_id"), (F.col("id") % 3 == 0).cast("int").alias("readmit_30d"),
+        *[F.lit(0.0).alias(c) for c in readmission.NUMERIC_FEATURES],
+        F.when(F.col("id") < 40, F.concat(F.lit("word"), "id")).otherwise("stable").alias("note_text"))
+    readmission.save_combined_model(labelled, scratch)
+    saved = store.read_table(spark, scratch, "combined_model").where("block = 'term'")
+    assert {r["feature"] for r in saved.collect()} == {"stable", *(f"word{i}" for i in range(40))}
