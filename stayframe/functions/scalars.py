@@ -48,8 +48,8 @@ def lenient_int(c: Column | str) -> Column:
     Leading white space is skipped and the longest optionally signed digit
     prefix is taken: ' 12' -> 12, '12abc' -> 12, '3.7' -> 3, '64.0' -> 64.
     Text without such a prefix gives 0; a blank gives NULL; a prefix too long
-    for a BIGINT saturates at the nearest bound. Text of digits alone takes a cast
-    fast path; only other text pays for the regular expression.
+    for a BIGINT saturates at the nearest bound. Text that begins with a digit takes a
+    cast fast path; only what that can't read pays for the regular expression.
     """
     c = col_of(c)
     digits = F.regexp_extract(c, r"^\s*([+-]?[0-9]+)", 1)
@@ -60,7 +60,7 @@ def lenient_int(c: Column | str) -> Column:
         .when(parsed.isNull(), saturated.cast("long"))
         .otherwise(parsed)
     )
-    fast = F.when(F.translate(c, "0123456789", "") == "", c.try_cast("long"))
+    fast = F.when((c >= F.lit("0")) & (c < F.lit(":")), c.try_cast("long"))
     return F.when(is_blank(c), F.lit(None).cast("long")).otherwise(F.coalesce(fast, prefix_rule))
 
 
@@ -89,13 +89,22 @@ def parse_date(c: Column | str) -> Column:
     return F.when(time_parses(c), _date_of_valid(c))
 
 
+def _date_without_time(c: Column) -> Column:
+    # Dates alone or at midnight, read by a cast; NULL for other text and for days that roll over.
+    # With its dashes and last digit in place, a text that casts has the full yyyy-MM-dd.
+    whole = (F.length(c) == F.lit(10)) | ((F.length(c) == F.lit(19)) & c.endswith(F.lit(" 00:00:00")))
+    dashes = (F.substring(c, 5, 1) == F.lit("-")) & (F.substring(c, 8, 1) == F.lit("-"))
+    return F.when(whole & dashes & F.substring(c, 10, 1).between("0", "9"), F.substring(c, 1, 10).try_cast("date"))
+
+
 def day_number(c: Column | str) -> Column:
-    """Julian day number (BIGINT) of a time text's date; NULL when it does not parse."""
+    """Julian day number (BIGINT) of a time text's date; NULL when it does not parse.
+
+    Dates without a time of day take a cast fast path; other text pays for the regular expression.
+    """
     c = col_of(c)
-    return F.when(
-        time_parses(c),
-        F.unix_date(_date_of_valid(c)).cast("long") + F.lit(UNIX_EPOCH_JULIAN_DAY),
-    )
+    date = F.coalesce(_date_without_time(c), F.when(time_parses(c), _date_of_valid(c)))
+    return F.unix_date(date).cast("long") + F.lit(UNIX_EPOCH_JULIAN_DAY)
 
 
 def epoch_seconds(c: Column | str) -> Column:
@@ -130,7 +139,9 @@ def trim_spaces(c: Column | str) -> Column:
 
 def ascii_lower(c: Column | str) -> Column:
     """Lower-case A-Z only; other letters are left as they are."""
-    return F.translate(col_of(c), _UPPER, _LOWER)
+    c = col_of(c)
+    # Without other letters, the faster lower() does the same.
+    return F.when(F.length(c) == F.octet_length(c), F.lower(c)).otherwise(F.translate(c, _UPPER, _LOWER))
 
 
 def normalize_label(c: Column | str) -> Column:

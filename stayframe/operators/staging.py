@@ -41,8 +41,8 @@ def filter_required(df: DataFrame, columns) -> DataFrame:
 
 def filter_labels(df: DataFrame, column: str, sentinels=DROPPED_LABELS) -> DataFrame:
     """Drop NULL labels and labels equal to a sentinel after normalising."""
-    label = normalize_label(column)
-    return df.filter(label.isNotNull() & ~label.isin(*sentinels))
+    # NULL labels count as sentinels, so that each label is worked out once.
+    return df.filter(~F.coalesce(normalize_label(column).isin(*sentinels), F.lit(True)))
 
 
 def admission_checks(df: DataFrame) -> DataFrame:
@@ -131,11 +131,10 @@ def stage_micro_events(raw: DataFrame) -> DataFrame:
     Blank and cancelled results are dropped. Lines with a blank patient or
     date are kept with NULLs: they are counted but never match a stay.
     """
-    label = normalize_label("org_name")
-    return raw.filter(label.isNotNull() & ~label.isin(*DROPPED_LABELS)).select(
+    return filter_labels(raw, "org_name").select(
         lenient_int("subject_id").alias("subject_id"),
         day_number("chartdate").alias("event_day"),
-        label.alias("org_name_l"),
+        normalize_label("org_name").alias("org_name_l"),
     )
 
 

@@ -43,6 +43,17 @@ def test_day_number_and_seconds(spark):
         assert rows[i] == (None, None)
 
 
+def test_dates_without_time_follow_the_pattern(spark):
+    # Made-up near misses of yyyy-MM-dd, alone and at midnight.
+    days = ["2155-01-31", "2155-02-30", "2156-02-29", "0000-01-01", "9999-12-31", "2155-01-1T", "2155-01-1 ", "2155-01- 1", "2155-01-T1", "2155-1 -01",
+            "2155-1-011", "+155-01-01", " 155-01-01", "12155-01-1", "2155-00-10", "2155-01-00", "2155-01-32", "2155/01/01", "21\u0665\u0665-01-01", ""]
+    df = spark.createDataFrame([(d + t,) for d in days for t in ("", " 00:00:00", "T00:00:00", " 00:00:0")], "t string")
+    by_pattern = F.when(S.time_parses("t"), F.unix_date(S._date_of_valid(F.col("t"))) + S.UNIX_EPOCH_JULIAN_DAY)
+    rows = df.select("t", S.day_number("t").alias("got"), by_pattern.alias("want")).collect()
+    assert [r for r in rows if r["got"] != r["want"]] == []
+    assert sum(r["got"] is not None for r in rows) == 15
+
+
 @pytest.mark.parametrize("raw,want", [("  ESCHERICHIA COLI  ", "escherichia coli"),
                                       ("escherichia coli\t", "escherichia coli\t"),
                                       ("\u00a0YEAST", "\u00a0yeast"), (" Cancelled ", "cancelled"),

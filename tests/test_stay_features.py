@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from stayframe.operators import diagnostics
+from stayframe.operators import diagnostics, staging
 from stayframe.operators.episodes import DEFAULT_FLAGS
 from stayframe.plans import build, features, reports
 
@@ -75,3 +75,12 @@ def test_tasks_that_find_copies_grow_with_the_table(spark, monkeypatch):
     lines = spark.createDataFrame([(str(i % 100), "x") for i in range(150)] + [(None, "y")] * 2, "id string, line string")
     once = integrity.dedup_by_key(lines, "id")
     assert once.rdd.getNumPartitions() == 31 and once.count() == 101
+
+
+def test_staging_works_a_label_out_once_to_drop_it(spark):
+    lines = spark.createDataFrame([("1", "2150-01-01", " E. COLI "), ("1", "2150-01-01", " Cancelled"), ("1", "2150-01-01", " "), ("1", "", None)],
+                                  "subject_id string, chartdate string, org_name string")
+    staged = staging.stage_micro_events(lines)
+    assert [r["org_name_l"] for r in staged.collect()] == ["e. coli"]
+    dropped = next(line for line in staged._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line)
+    assert dropped.count("translate(") == 1
